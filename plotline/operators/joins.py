@@ -1,0 +1,23 @@
+"""Join helpers: broadcast a side only when its size is proven small.
+
+A broadcast hint on a table that grows with the data eventually exhausts
+executor memory.  ``small_or_shuffled`` counts at most ``max_rows + 1`` rows of
+the candidate side (a bounded job) and hints the broadcast only when it fits;
+otherwise the join is left to the planner, which shuffles both sides or picks
+a broadcast itself from runtime statistics under adaptive execution.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_or_shuffled(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
