@@ -18,20 +18,27 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only locally."""
+    """The shared checkpoint folder named by the session, creating a private one only locally.
+
+    Returns the configured folder itself (``spark.checkpoint.dir``), not the
+    per-application subfolder Spark adds for RDD checkpoints, so that work
+    saved by one application (a fitted model, say) is found by the next.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured:
+        current = sc.getCheckpointDir()
+        if current:
+            configured = current.rstrip("/").rsplit("/", 1)[0]
     if not configured:
         if not sc.master.startswith("local"):
             raise ValueError(
                 f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for checkpoints"
             )
         configured = tempfile.mkdtemp(prefix="plotline-ckpt-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
