@@ -102,6 +102,16 @@ def saved_counts(spark: SparkSession, model_path: str) -> DataFrame:
     return raw.select(F.col("id").alias("vertex_id"), vector_to_array("topicWeights", "float64").alias("counts"))
 
 
+def topic_totals(spark: SparkSession, model_path: str) -> DataFrame:
+    """Each topic's total count as saved with the model: ``topic``, ``total``.
+
+    The saved totals are the sums of the term counts, so weights computed with
+    them sum to 1 per topic and are the same on every read of the model.
+    """
+    raw = spark.read.parquet(f"{model_path.rstrip('/')}/oldModel/data/globalTopicTotals")
+    return raw.select(F.posexplode(vector_to_array("globalTopicTotals", "float64")).alias("topic", "total"))
+
+
 def topic_term_weights(spark: SparkSession, model_path: str) -> DataFrame:
     """``topic`` (0-based), ``term_id``, ``weight`` for every term the fit saw."""
     terms = saved_counts(spark, model_path).where(F.col("vertex_id") < 0)
@@ -109,7 +119,7 @@ def topic_term_weights(spark: SparkSession, model_path: str) -> DataFrame:
         (-(F.col("vertex_id") + 1)).cast("int").alias("term_id"),
         F.posexplode("counts").alias("topic", "count"),
     )
-    totals = cells.groupBy("topic").agg(F.sum("count").alias("total"))
+    totals = topic_totals(spark, model_path)
     return cells.join(F.broadcast(totals), "topic").select(
         F.col("topic").cast("int"), "term_id", (F.col("count") / F.col("total")).alias("weight")
     )
@@ -200,3 +210,100 @@ def standin_weights(bags: DataFrame, vocab: DataFrame, doc_index: DataFrame, k:
     return counts.join(F.broadcast(totals), "topic").select(
         "topic", "term_id", (F.col("n") / F.col("total")).alias("score")
     )
+
+
+def term_topic_phi(spark: SparkSession, model_path: str, vocab_size: int, term_prior: float) -> tuple[DataFrame, DataFrame]:
+    """Smoothed topic-term probabilities of a saved EM model, for inference with the model fixed.
+
+    ``phi[w, k] = (N[w, k] + beta - 1) / (N[k] + V (beta - 1))``, the EM
+    estimate of the topic-term distributions.  Returns (``term_id``, ``phi``
+    array over topics) for the terms the fit saw, and a one-row frame
+    ``unseen_phi`` for vocabulary terms it never saw.
+    """
+    smooth = term_prior - 1.0
+    totals = topic_totals(spark, model_path).orderBy("topic")
+    denominators = totals.agg(
+        F.array_sort(F.collect_list(F.struct("topic", "total"))).alias("t")
+    ).select(F.transform("t", lambda x: x["total"] + F.lit(vocab_size * smooth)).alias("den"))
+    terms = saved_counts(spark, model_path).where(F.col("vertex_id") < 0)
+    phi = terms.crossJoin(F.broadcast(denominators)).select(
+        (-(F.col("vertex_id") + 1)).cast("int").alias("term_id"),
+        F.zip_with("counts", "den", lambda c, d: (c + F.lit(smooth)) / d).alias("phi"),
+    )
+    unseen = denominators.select(F.transform("den", lambda d: F.lit(smooth) / d).alias("unseen_phi"))
+    return phi, unseen
+
+
+FOLD_IN_ITERATIONS = 100
+
+
+def fold_in(doc_terms: DataFrame, phi: DataFrame, unseen: DataFrame, doc_prior: float, iterations: int = FOLD_IN_ITERATIONS) -> DataFrame:
+    """Topic mixtures of documents with the model held fixed (EM fold-in).
+
+    ``doc_terms`` holds (hit_id, term_id), one row per distinct vocabulary term
+    of a document (binary vectors).  Each document's term probabilities are
+    gathered (bounded by its own length) and the EM updates for its topic
+    counts alone are iterated in NumPy, one Arrow batch of documents at a time:
+    ``gamma[w, k] ~ phi[w, k] (n[k] + alpha - 1)``, ``n[k] = sum_w gamma[w, k]``.
+    Returns (hit_id, mixture array) with the normalized counts.
+    """
+    import numpy as np
+    import pandas as pd
+
+    rows = (
+        doc_terms.join(phi, "term_id", "left")
+        .crossJoin(F.broadcast(unseen))
+        .select("hit_id", F.coalesce(F.col("phi"), F.col("unseen_phi")).alias("phi"))
+        .groupBy("hit_id")
+        .agg(F.collect_list("phi").alias("phis"))
+    )
+    alpha_term = doc_prior - 1.0
+
+    def infer(batches):
+        for pdf in batches:
+            mixtures = []
+            for phis in pdf["phis"]:
+                p = np.array([np.asarray(x, dtype=float) for x in phis])
+                k = p.shape[1]
+                n = np.full(k, p.shape[0] / k)
+                for _ in range(iterations):
+                    g = p * (n + alpha_term)
+                    g /= g.sum(axis=1, keepdims=True)
+                    n = g.sum(axis=0)
+                theta = n + alpha_term
+                mixtures.append((theta / theta.sum()).tolist())
+            yield pd.DataFrame({"hit_id": pdf["hit_id"], "mixture": mixtures})
+
+    return rows.mapInPandas(infer, "hit_id string, mixture array<double>")
+
+
+def completion_log_likelihood(
+    doc_terms: DataFrame, phi: DataFrame, unseen: DataFrame, doc_prior: float
+) -> DataFrame:
+    """Document-completion log-likelihood of held-out documents.
+
+    Each document's distinct terms are split in two by a hash of the term: the
+    mixture is inferred from the first half and the second half is scored,
+    ``sum_w log sum_k theta[k] phi[w, k]``.  Returns (hit_id, log_likelihood,
+    n_scored).
+    """
+    half = F.pmod(F.xxhash64("hit_id", "term_id"), F.lit(2))
+    observed = doc_terms.where(half == 0)
+    scored = doc_terms.where(half == 1)
+    theta = fold_in(observed, phi, unseen, doc_prior)
+    probs = (
+        scored.join(theta, "hit_id")
+        .join(phi, "term_id", "left")
+        .crossJoin(F.broadcast(unseen))
+        .select(
+            "hit_id",
+            F.aggregate(
+                F.zip_with("mixture", F.coalesce(F.col("phi"), F.col("unseen_phi")), lambda t, p: t * p),
+                F.lit(0.0),
+                lambda a, x: a + x,
+            ).alias("p"),
+        )
+    )
+    return probs.groupBy("hit_id").agg(
+        F.sum(F.log("p")).alias("log_likelihood"), F.count(F.lit(1)).alias("n_scored")
+    )

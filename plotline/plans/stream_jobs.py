@@ -71,3 +71,56 @@ def stream_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming word counts of the current synopses, retracting replaced and deleted text."""
     root = apply_changes_store(spark, folder, count_terms=True)
     return S.read_term_counts(spark, root)
+
+
+def infer_topics_for_new_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming topic mixtures for films first written through the change feed.
+
+    The catalogue model saved over the same tables is loaded once; its smoothed
+    topic-term probabilities stay fixed.  Each micro-batch re-infers the films
+    it touched that are absent from the export: live films whose synopsis holds
+    a vocabulary term get a mixture, others a tombstone, so the mixture table is
+    upserted by ``hit_id`` and deleted films drop out.
+    """
+    from plotline.functions import json_types as J
+    from plotline.functions.text import tokenize
+    from plotline.operators import topics
+    from plotline.plans.topic_jobs import saved_catalogue_model
+    from plotline.sources import model_store
+
+    saved = model_store.load_topics(spark, saved_catalogue_model(spark, folder))
+    k = saved.model.getK()
+    vocab = saved.vocabulary.select("term", "term_id").persist()
+    vocab_size = vocab.count()
+    phi, unseen = topics.term_topic_phi(spark, saved.model_path, vocab_size, topics.DEFAULT_TERM_PRIOR)
+    phi = phi.persist()
+    root = fresh_path(spark, "new_film_topics")
+    mixtures_path = f"{root}/mixtures"
+
+    def infer(delta: DataFrame, base: DataFrame, batch_id: int) -> None:
+        new = delta.join(base.select("hit_id"), "hit_id", "left_anti")
+        overview = J.typed(J.get(F.col("record"), "$.overview"), "string")
+        bags = new.where("live").select("hit_id", tokenize(overview).alias("tokens")).where(F.col("tokens").isNotNull())
+        doc_terms = (
+            bags.select("hit_id", F.explode(F.array_distinct("tokens")).alias("term"))
+            .join(vocab, "term")
+            .select("hit_id", "term_id")
+        )
+        mixed = topics.fold_in(doc_terms, phi, unseen, 50.0 / k + 1.0)
+        rows = new.select("hit_id").join(mixed, "hit_id", "left")
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(mixtures_path)
+
+    query = S.start_apply_changes(
+        spark, _feed(spark, folder), export_base(spark, folder), f"{root}/films", after_films=infer
+    )
+    S.run_to_end(query)
+    schema = "hit_id string, mixture array<double>, batch_id long"
+    latest = (
+        spark.read.schema(schema).parquet(mixtures_path)
+        .groupBy("hit_id")
+        .agg(F.max_by("mixture", "batch_id").alias("mixture"))
+        .where(F.col("mixture").isNotNull())
+    )
+    return latest.select("hit_id", F.posexplode("mixture").alias("topic", "weight")).select(
+        "hit_id", topics.topic_id("topic").alias("topic_id"), "weight"
+    )

@@ -14,6 +14,7 @@ from plotline.functions import json_types as J
 from plotline.functions.text import release_year
 from plotline.operators import text, topics, vectors, vocabulary
 from plotline.operators.cooccurrence import term_pairs
+from plotline.operators.numbering import dense_index
 from plotline.operators.text import distinct_terms
 from plotline.plans import inputs
 from plotline.plans.change_jobs import films_after
@@ -254,71 +255,75 @@ def topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(bags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training bags, held-out bags): a tenth of the documents, chosen by a hash of ``hit_id``."""
     bucket = F.pmod(F.xxhash64("hit_id"), F.lit(HELD_OUT_BUCKETS))
     return bags.where(bucket != 0), bags.where(bucket == 0)
 
 
-def _held_out_score(spark: SparkSession, train_bags, test_bags, vocab, k: int, max_iter: int) -> dict:
-    home = fresh_path(spark, f"held_out_topics_k{k}")
-    path = fit_and_save(spark, train_bags, vocab, home, k=k, max_iter=max_iter)
+def evaluate_held_out(spark: SparkSession, path: str, train_bags: DataFrame, test_bags: DataFrame) -> DataFrame:
+    """Document-completion perplexity of held-out bags under a saved model (one row).
+
+    Half of each held-out document's vocabulary terms infer its mixture with the
+    model fixed; the other half is scored.  ``perplexity`` is
+    ``exp(-log_likelihood / n_scored_terms)``; lower is better.
+    """
     saved = model_store.load_topics(spark, path)
-    terms = [row.term for row in saved.vocabulary.orderBy("term_id").select("term").collect()]
-    test = vectors.sparse_features(test_bags, terms).select("hit_id", "features")
-    return {"path": path, "model": saved.model, "test": test}
+    k = saved.model.getK()
+    vocab_size = saved.vocabulary.count()
+    phi, unseen = topics.term_topic_phi(spark, saved.model_path, vocab_size, topics.DEFAULT_TERM_PRIOR)
+    doc_terms = (
+        distinct_terms(test_bags)
+        .join(saved.vocabulary.select("term", "term_id"), "term")
+        .select("hit_id", "term_id")
+    )
+    per_doc = topics.completion_log_likelihood(doc_terms, phi, unseen, 50.0 / k + 1.0)
+    scored = per_doc.agg(
+        F.count(F.lit(1)).alias("n_scored_docs"),
+        F.sum("n_scored").cast("bigint").alias("n_scored_terms"),
+        F.sum("log_likelihood").alias("log_likelihood"),
+    )
+    sizes = train_bags.agg(F.count(F.lit(1)).alias("n_train_docs")).crossJoin(
+        test_bags.agg(F.count(F.lit(1)).alias("n_heldout_docs"))
+    )
+    return sizes.crossJoin(scored).select(
+        F.lit(k).alias("k"),
+        "n_train_docs",
+        "n_heldout_docs",
+        "n_scored_docs",
+        "n_scored_terms",
+        "log_likelihood",
+        F.exp(-F.col("log_likelihood") / F.col("n_scored_terms")).alias("perplexity"),
+    )
 
 
 def held_out_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on nine tenths of the synopses and score the held-out tenth.
+    """Fit the 8-topic model on nine tenths of the synopses and score the held-out tenth.
 
-    Documents are split by a hash of ``hit_id``; the vocabulary is built from
-    the training part only.  ``log_perplexity`` is the negative variational
-    bound on the held-out log-likelihood per token (lower is better).
+    The vocabulary is built from the training part only; held-out terms are
+    matched to it by exact text.
     """
     bags = inputs.bags(spark, folder)
     train_bags, test_bags = _split(bags)
     vocab = inputs.build_vocabulary(spark, folder, bag_df=train_bags)
-    fit = _held_out_score(spark, train_bags, test_bags, vocab, topics.DEFAULT_TOPICS, topics.DEFAULT_ITERATIONS)
-    return _score_rows(spark, fit, topics.DEFAULT_TOPICS, train_bags, test_bags)
-
-
-def _score_rows(spark: SparkSession, fit: dict, k: int, train_bags: DataFrame, test_bags: DataFrame) -> DataFrame:
-    model, test = fit["model"], fit["test"]
-    log_likelihood = float(model.logLikelihood(test))
-    log_perplexity = float(model.logPerplexity(test))
-    counts = (
-        train_bags.agg(F.count(F.lit(1)).alias("n_train_docs"))
-        .crossJoin(
-            test_bags.agg(
-                F.count(F.lit(1)).alias("n_heldout_docs"),
-                F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("bigint").alias("n_heldout_tokens"),
-            )
-        )
-    )
-    return counts.select(
-        F.lit(k).alias("k"),
-        "n_train_docs",
-        "n_heldout_docs",
-        "n_heldout_tokens",
-        F.lit(log_likelihood).alias("log_likelihood"),
-        F.lit(log_perplexity).alias("log_perplexity"),
-        F.exp(F.lit(log_perplexity)).alias("perplexity"),
-    )
+    path = fit_and_save(spark, train_bags, vocab, fresh_path(spark, "held_out_topics"))
+    return evaluate_held_out(spark, path, train_bags, test_bags)
 
 
 def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit 4, 8 and 12 topics on nine tenths of the synopses; pick the best held-out perplexity.
+    """Fit 4, 8 and 12 topics on nine tenths of the synopses; mark the best held-out perplexity.
 
-    Each candidate is fitted with 50 EM iterations.
+    Each candidate is fitted with 50 EM iterations on the same training part
+    and vocabulary.
     """
     bags = inputs.bags(spark, folder)
     train_bags, test_bags = _split(bags)
     vocab = materialize_vocab(inputs.build_vocabulary(spark, folder, bag_df=train_bags))
     scores = None
     for k in CANDIDATE_TOPIC_COUNTS:
-        fit = _held_out_score(spark, train_bags, test_bags, vocab, k, CHOOSE_ITERATIONS)
-        rows = _score_rows(spark, fit, k, train_bags, test_bags)
+        path = fit_and_save(spark, train_bags, vocab, fresh_path(spark, f"candidate_topics_k{k}"), k=k, max_iter=CHOOSE_ITERATIONS)
+        rows = write_table(evaluate_held_out(spark, path, train_bags, test_bags), f"candidate_k{k}")
         scores = rows if scores is None else scores.unionByName(rows)
-    best = Window.orderBy(F.col("log_perplexity").asc(), F.col("k").asc())
+    best = Window.orderBy(F.col("perplexity").asc(), F.col("k").asc())
     return scores.withColumn("chosen", F.row_number().over(best) == 1)
 
 

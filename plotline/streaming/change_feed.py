@@ -210,8 +210,18 @@ def prepare_store(spark: SparkSession, store: FilmStore, base: DataFrame, count_
             )
 
 
-def upsert_batch(spark: SparkSession, store: FilmStore, count_terms: bool) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that applies one micro-batch of changes."""
+FilmHook = Callable[[DataFrame, DataFrame, int], None]
+
+
+def upsert_batch(
+    spark: SparkSession, store: FilmStore, count_terms: bool, after_films: FilmHook | None = None
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that applies one micro-batch of changes.
+
+    ``after_films``, when given, is called with the batch's film delta (hit_id,
+    live, version, record, batch_id), the export base and the batch id, after
+    the delta is computed; it keeps derived tables in step with the films.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = changes.dedupe_changes(batch).persist()
@@ -256,6 +266,8 @@ def upsert_batch(spark: SparkSession, store: FilmStore, count_terms: bool) -> Ca
                 _term_deltas(old, new).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
                     "append"
                 ).parquet(store.path("term_deltas"))
+            if after_films is not None:
+                after_films(delta, base, batch_id)
             delta.write.mode("append").parquet(store.path("films"))
             delta.unpersist()
         finally:
@@ -271,11 +283,12 @@ def start_apply_changes(
     root: str,
     count_terms: bool = False,
     available_now: bool = True,
+    after_films: FilmHook | None = None,
 ) -> StreamingQuery:
     """Upsert the film table from the feed; optionally keep word counts of its synopses."""
     store = FilmStore(root)
     prepare_store(spark, store, base, count_terms)
-    writer = feed.writeStream.foreachBatch(upsert_batch(spark, store, count_terms)).option(
+    writer = feed.writeStream.foreachBatch(upsert_batch(spark, store, count_terms, after_films)).option(
         "checkpointLocation", store.path("checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
