@@ -53,7 +53,8 @@ def json_kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True for a JSON object (a cast to an empty-field struct succeeds only for objects)."""
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def as_object(v: Column) -> Column:
@@ -85,7 +86,7 @@ def fits(v: Column, kind: str) -> Column:
     if kind == "string":
         return k == STRING
     if kind == "strings":
-        return (k == ARRAY) & F.forall(as_array(v), lambda e: json_kind(e) == STRING)
+        return strings_fit(v, F.schema_of_variant(v))
     if kind == "object":
         return k == OBJECT
     if kind == "array":
@@ -108,6 +109,17 @@ def typed(v: Column, kind: str) -> Column:
     return F.when(fits(v, kind), F.try_variant_get(v, "$", SPARK_TYPES[kind]))
 
 
+def strings_fit(v: Column, schema: Column) -> Column:
+    """True for an array whose elements are all JSON strings (an empty array included).
+
+    ``schema`` is the value's ``schema_of_variant``; JSON nulls merge into the
+    element type there, so non-null elements are checked on the typed array.
+    """
+    listed = schema.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    typed_list = F.try_variant_get(v, "$", "array<string>")
+    return F.coalesce(listed & F.forall(typed_list, lambda e: e.isNotNull()), F.lit(False))
+
+
 def is_present_mistyped(v: Column, kind: str) -> Column:
     """True for a present, non-null value that does not fit the field kind."""
     k = json_kind(v)

@@ -19,15 +19,15 @@ from plotline.operators import movies as M
 HIT_COLUMNS = ["hit_id", "index_name", "version", "exported_at", "body"]
 
 
-def current_hits(hits: DataFrame) -> DataFrame:
-    """One row per hit: its newest version, with ``n_copies`` and ``n_versions``.
+def newest_rows(rows: DataFrame, carry: list[str]) -> DataFrame:
+    """One row per hit: the ``carry`` columns of its newest version, with copy counts.
 
     ``n_copies`` counts the rows of the newest version (exact copies of one
     another); ``n_versions`` counts the distinct versions seen for the hit.
     """
-    per_version = hits.groupBy("hit_id", "version").agg(
+    per_version = rows.groupBy("hit_id", "version").agg(
         F.count(F.lit(1)).alias("n_copies"),
-        F.any_value(F.struct("index_name", "exported_at", "body")).alias("row"),
+        F.any_value(F.struct(*carry)).alias("row"),
     )
     newest = per_version.groupBy("hit_id").agg(
         F.max_by(F.struct("version", "n_copies", "row"), F.col("version")).alias("newest"),
@@ -35,18 +35,28 @@ def current_hits(hits: DataFrame) -> DataFrame:
     )
     return newest.select(
         "hit_id",
-        F.col("newest.row.index_name").alias("index_name"),
         F.col("newest.version").alias("version"),
-        F.col("newest.row.exported_at").alias("exported_at"),
-        F.col("newest.row.body").alias("body"),
+        *[F.col(f"newest.row.{c}").alias(c) for c in carry],
         F.col("newest.n_copies").alias("n_copies"),
         "n_versions",
     )
 
 
+def current_hits(hits: DataFrame) -> DataFrame:
+    """One row per hit: its newest version, with ``n_copies`` and ``n_versions``."""
+    return newest_rows(hits, ["index_name", "exported_at", "body"]).select(*HIT_COLUMNS, "n_copies", "n_versions")
+
+
 def decode_movie_hits(hits: DataFrame) -> DataFrame:
-    """Current hits with the decoded film: ``record``, ``movie``, ``status``, ``bad_fields``."""
-    return M.decode_records(current_hits(hits).select("hit_id", "version", "exported_at", "body"))
+    """Current hits with the decoded film: ``record``, ``movie``, ``status``, ``bad_fields``.
+
+    Bodies are parsed before the de-duplication, so the newest record travels
+    through the shuffle already parsed and every later step reads fields of the
+    record instead of parsing the text again.
+    """
+    parsed = hits.select("hit_id", "version", "exported_at", M.record_from_body(F.col("body")).alias("record"))
+    current = newest_rows(parsed, ["exported_at", "record"]).select("hit_id", "version", "exported_at", "record")
+    return M.decode_frame(current)
 
 
 def quarantine_bad_hits(decoded: DataFrame) -> DataFrame:

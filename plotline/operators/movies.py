@@ -7,6 +7,11 @@ schema with a strict JSON type check.  A value of the wrong JSON type decodes to
 null and its dotted path is reported in ``bad_fields``; lists that are missing,
 null or mistyped decode to empty lists, and a missing ``movieStats`` decodes to
 a record of nulls, so list and nested fields are never null.
+
+Decoding runs as a few stacked projections: field values are extracted once,
+their JSON types are read once, and the typed struct and the validation
+columns are built from those.  Each projection refers to the previous one's
+columns, so no field is extracted or classified twice per row.
 """
 
 from __future__ import annotations
@@ -62,6 +67,19 @@ STATUS_OK = "ok"
 STATUS_MISTYPED = "mistyped"
 STATUS_UNPARSEABLE = "unparseable"
 
+# Every checked value: (dotted path, JSON path from the record root, field kind).
+_CHECKED = (
+    [(n, f"$.{n}", k) for n, k in MOVIE_FIELDS]
+    + [(f"movieStats.{n}", f"$.movieStats.{n}", k) for n, k in STATS_FIELDS]
+    + [("movieStats.rating", "$.movieStats.rating", "object")]
+    + [(f"movieStats.rating.{n}", f"$.movieStats.rating.{n}", k) for n, k in RATING_FIELDS]
+)
+_CASTING_PATH = "movieStats.casting"
+
+
+def _col_name(prefix: str, path: str) -> str:
+    return f"_{prefix}_" + path.replace(".", "__")
+
 
 def record_from_body(body: Column) -> Column:
     """Parse JSON text and unwrap a hit envelope: the value of ``_source`` when present."""
@@ -70,98 +88,158 @@ def record_from_body(body: Column) -> Column:
     return F.when(J.is_object(v) & source.isNotNull(), source).otherwise(v)
 
 
-def _decode_value(v: Column, kind: str) -> Column:
-    value = J.typed(v, kind)
+def _head(schema: Column) -> Column:
+    return F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
+
+
+def _fits(v: Column, schema: Column, kind: str) -> Column:
+    head = _head(schema)
+    if kind == "int":
+        return (head == J.INTEGER) & F.try_variant_get(v, "$", "int").isNotNull()
+    if kind == "long":
+        return head == J.INTEGER
+    if kind == "double":
+        return head.isin(*J.NUMBER_KINDS)
+    if kind == "boolean":
+        return head == J.BOOLEAN
+    if kind == "string":
+        return head == J.STRING
+    if kind == "strings":
+        return J.strings_fit(v, schema)
+    raise ValueError(kind)
+
+
+def _typed(v: Column, ok: Column, kind: str) -> Column:
+    value = F.when(ok, F.try_variant_get(v, "$", J.SPARK_TYPES[kind]))
     if kind == "strings":
         return F.coalesce(value, F.array().cast("array<string>"))
     return value
 
 
-def _decode_casting(stats: Column) -> Column:
-    elements = F.coalesce(J.as_array(J.get(stats, "$.casting")), F.array().cast("array<variant>"))
-    objects = F.filter(elements, lambda e: J.is_object(e))
-    return F.transform(
-        objects,
-        lambda e: F.struct(*[_decode_value(J.get(e, f"$.{n}"), k).alias(n) for n, k in CASTING_FIELDS]),
-    )
+def _casting_element(e: Column) -> Column:
+    return F.struct(*[J.typed(J.get(e, f"$.{n}"), k).alias(n) for n, k in CASTING_FIELDS])
 
 
-def _decode_stats(record: Column) -> Column:
-    stats = J.get(record, "$.movieStats")
-    stats = F.when(J.is_object(stats), stats)
-    rating = J.get(stats, "$.rating")
-    rating = F.when(J.is_object(rating), rating)
-    return F.struct(
-        *[_decode_value(J.get(stats, f"$.{n}"), k).alias(n) for n, k in STATS_FIELDS],
-        _decode_casting(stats).alias("casting"),
-        F.struct(*[_decode_value(J.get(rating, f"$.{n}"), k).alias(n) for n, k in RATING_FIELDS]).alias(
-            "rating"
-        ),
-    )
+def _element_mistyped(name: str, kind: str):
+    def check(e: Column) -> Column:
+        return J.is_object(e) & J.is_present_mistyped(J.get(e, f"$.{name}"), kind)
+
+    return check
+
 
+def decode_frame(df: DataFrame, record_col: str = "record") -> DataFrame:
+    """Add ``movie`` (typed struct), ``bad_fields`` and ``status`` for a VARIANT record column.
 
-def decode_movie(record: Column) -> Column:
-    """The typed film struct of a record VARIANT (fields null where mistyped)."""
-    fields = []
-    for name, kind in MOVIE_FIELDS:
-        if name == "movieStats":
-            fields.append(_decode_stats(record).alias(name))
+    ``status`` is ``unparseable`` when the record is null or not a JSON object,
+    ``mistyped`` when some value has the wrong JSON type, else ``ok``.
+    """
+    keep = list(df.columns)
+    record = F.col(record_col)
+    # Stage 1: extract every checked value once.
+    stage1 = df.select(
+        *keep,
+        J.is_object(record).alias("_is_obj"),
+        *[J.get(record, jp).alias(_col_name("v", p)) for p, jp, _ in _CHECKED],
+        J.get(record, f"$.{_CASTING_PATH}").alias("_v_casting"),
+    )
+    # Stage 2: read each value's JSON type once.
+    stage2_cols = []
+    for p, _, kind in _CHECKED:
+        v = F.col(_col_name("v", p))
+        if kind == "object":
+            stage2_cols.append(
+                F.when(v.isNull(), F.lit(J.MISSING))
+                .when(F.is_variant_null(v), F.lit(J.NULL))
+                .when(J.is_object(v), F.lit(J.OBJECT))
+                .otherwise(F.lit("OTHER"))
+                .alias(_col_name("s", p))
+            )
         else:
-            fields.append(_decode_value(J.get(record, f"$.{name}"), kind).alias(name))
-    return F.struct(*fields)
-
-
-def bad_field_paths(record: Column) -> Column:
-    """Sorted distinct dotted paths of present, non-null values of the wrong JSON type."""
-    checks = []
-    for name, kind in MOVIE_FIELDS:
-        checks.append(F.when(J.is_present_mistyped(J.get(record, f"$.{name}"), kind), F.lit(name)))
-    stats = J.get(record, "$.movieStats")
-    for name, kind in STATS_FIELDS:
-        checks.append(
-            F.when(J.is_present_mistyped(J.get(stats, f"$.{name}"), kind), F.lit(f"movieStats.{name}"))
-        )
-    casting = J.get(stats, "$.casting")
-    elements = J.as_array(casting)
-    list_bad = J.is_present_mistyped(casting, "array") | F.coalesce(
-        F.exists(elements, lambda e: ~J.is_object(e)), F.lit(False)
+            stage2_cols.append(F.schema_of_variant(v).alias(_col_name("s", p)))
+    stage2 = stage1.select(
+        "*",
+        *stage2_cols,
+        J.as_array(F.col("_v_casting")).alias("_casting_list"),
     )
-    checks.append(F.when(list_bad, F.lit("movieStats.casting")))
-    for name, kind in CASTING_FIELDS:
-        bad = F.coalesce(
-            F.exists(elements, lambda e: J.is_object(e) & J.is_present_mistyped(J.get(e, f"$.{name}"), kind)),
-            F.lit(False),
+    # Stage 3: validity of each value and the typed values.
+    stage3_cols = []
+    for p, _, kind in _CHECKED:
+        v, s = F.col(_col_name("v", p)), F.col(_col_name("s", p))
+        if kind == "object":
+            present = s.isin(J.OBJECT, "OTHER")
+            ok = s == J.OBJECT
+        else:
+            present = v.isNotNull() & (s != "VOID")
+            ok = present & _fits(v, s, kind)
+        stage3_cols.append(F.coalesce(ok, F.lit(False)).alias(_col_name("ok", p)))
+        stage3_cols.append(F.coalesce(present & ~ok, F.lit(False)).alias(_col_name("bad", p)))
+    casting = F.col("_casting_list")
+    casting_present = F.col("_v_casting").isNotNull() & ~F.coalesce(F.is_variant_null(F.col("_v_casting")), F.lit(False))
+    list_bad = casting_present & (casting.isNull() | F.coalesce(F.exists(casting, lambda e: ~J.is_object(e)), F.lit(False)))
+    element_bad = [
+        F.coalesce(F.exists(casting, _element_mistyped(n, k)), F.lit(False)).alias(
+            _col_name("bad", f"{_CASTING_PATH}.{n}")
         )
-        checks.append(F.when(bad, F.lit(f"movieStats.casting.{name}")))
-    rating = J.get(stats, "$.rating")
-    checks.append(F.when(J.is_present_mistyped(rating, "object"), F.lit("movieStats.rating")))
-    for name, kind in RATING_FIELDS:
-        checks.append(
-            F.when(
-                J.is_present_mistyped(J.get(rating, f"$.{name}"), kind), F.lit(f"movieStats.rating.{name}")
-            )
+        for n, k in CASTING_FIELDS
+    ]
+    stage3 = stage2.select(
+        "*",
+        *stage3_cols,
+        list_bad.alias(_col_name("bad", _CASTING_PATH)),
+        *element_bad,
+        F.transform(F.filter(F.coalesce(casting, F.array().cast("array<variant>")), J.is_object), _casting_element).alias(
+            "_casting"
+        ),
+    )
+    # Stage 4: assemble the typed struct and the validation columns.
+
+    def typed(p: str, kind: str) -> Column:
+        return _typed(F.col(_col_name("v", p)), F.col(_col_name("ok", p)), kind)
+
+    stats = F.struct(
+        *[typed(f"movieStats.{n}", k).alias(n) for n, k in STATS_FIELDS],
+        F.col("_casting").alias("casting"),
+        F.struct(*[typed(f"movieStats.rating.{n}", k).alias(n) for n, k in RATING_FIELDS]).alias("rating"),
+    )
+    fields = [stats.alias(n) if n == "movieStats" else typed(n, k).alias(n) for n, k in MOVIE_FIELDS]
+    bad_paths = [p for p, _, _ in _CHECKED] + [_CASTING_PATH] + [f"{_CASTING_PATH}.{n}" for n, _ in CASTING_FIELDS]
+    bad = F.array_sort(
+        F.filter(
+            F.array(*[F.when(F.col(_col_name("bad", p)), F.lit(p)) for p in bad_paths]), lambda x: x.isNotNull()
         )
-    return F.array_sort(F.array_distinct(F.filter(F.array(*checks), lambda p: p.isNotNull())))
+    )
+    parsed = F.col("_is_obj")
+    out = stage3.select(
+        *keep,
+        F.when(parsed, F.struct(*fields)).otherwise(_empty_movie()).alias("movie"),
+        F.when(parsed, bad).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
+        parsed,
+    )
+    status = (
+        F.when(~parsed, F.lit(STATUS_UNPARSEABLE))
+        .when(F.size("bad_fields") > 0, F.lit(STATUS_MISTYPED))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    return out.withColumn("status", status).drop("_is_obj")
 
 
-def decode_records(df: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``record`` (VARIANT), ``movie`` (typed struct), ``status`` and ``bad_fields``.
+def _empty_movie() -> Column:
+    """The typed struct of a record that is not a JSON object: all nulls, empty lists."""
+    null = F.lit(None)
 
-    ``status`` is ``unparseable`` when the body is not valid JSON or its record
-    is not a JSON object, ``mistyped`` when some field has the wrong JSON type,
-    else ``ok``.
-    """
-    with_record = df.withColumn("record", record_from_body(F.col(body_col)))
-    record = F.col("record")
-    parsed = J.is_object(record)
-    bad = bad_field_paths(record)
-    return (
-        with_record.withColumn("movie", decode_movie(F.when(parsed, record)))
-        .withColumn("bad_fields", F.when(parsed, bad).otherwise(F.array().cast("array<string>")))
-        .withColumn(
-            "status",
-            F.when(~parsed, F.lit(STATUS_UNPARSEABLE))
-            .when(F.size("bad_fields") > 0, F.lit(STATUS_MISTYPED))
-            .otherwise(F.lit(STATUS_OK)),
-        )
+    def empty(kind: str) -> Column:
+        return F.array().cast("array<string>") if kind == "strings" else null.cast(J.SPARK_TYPES[kind])
+
+    stats = F.struct(
+        *[empty(k).alias(n) for n, k in STATS_FIELDS],
+        F.array().cast(
+            "array<struct<role:string,name:string,facebookLikes:int>>"
+        ).alias("casting"),
+        F.struct(*[empty(k).alias(n) for n, k in RATING_FIELDS]).alias("rating"),
     )
+    return F.struct(*[stats.alias(n) if n == "movieStats" else empty(k).alias(n) for n, k in MOVIE_FIELDS])
+
+
+def decode_records(df: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add ``record`` (VARIANT), ``movie``, ``status`` and ``bad_fields`` for JSON text bodies."""
+    return decode_frame(df.withColumn("record", record_from_body(F.col(body_col))))

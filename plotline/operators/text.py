@@ -21,9 +21,10 @@ def select_synopses(decoded: DataFrame, extra: dict[str, Column] | None = None)
     ``extra`` adds more columns of the decoded film (name to expression), so a
     job that needs, say, the language reads the export once.
     """
-    overview = J.get(F.col("record"), "$.overview")
     extra = extra or {}
-    return decoded.where(J.is_object(F.col("record")) & (J.json_kind(overview) == J.STRING)).select(
+    record = F.col("record")
+    holds_text = J.is_object(record) & (J.json_kind(J.get(record, "$.overview")) == J.STRING)
+    return decoded.where(holds_text).select(
         "hit_id",
         F.col("movie.id").alias("movie_id"),
         F.col("movie.overview").alias("overview"),
