@@ -8,10 +8,9 @@ null and its dotted path is reported in ``bad_fields``; lists that are missing,
 null or mistyped decode to empty lists, and a missing ``movieStats`` decodes to
 a record of nulls, so list and nested fields are never null.
 
-Decoding runs as a few stacked projections: field values are extracted once,
-their JSON types are read once, and the typed struct and the validation
-columns are built from those.  Each projection refers to the previous one's
-columns, so no field is extracted or classified twice per row.
+Decoding is one projection: the typed struct and the validation columns share
+their field extractions and type checks, which Spark's common-subexpression
+elimination evaluates once per row.
 """
 
 from __future__ import annotations
@@ -77,10 +76,6 @@ _CHECKED = (
 _CASTING_PATH = "movieStats.casting"
 
 
-def _col_name(prefix: str, path: str) -> str:
-    return f"_{prefix}_" + path.replace(".", "__")
-
-
 def record_from_body(body: Column) -> Column:
     """Parse JSON text and unwrap a hit envelope: the value of ``_source`` when present."""
     v = J.parse(body)
@@ -131,96 +126,60 @@ def decode_frame(df: DataFrame, record_col: str = "record") -> DataFrame:
     """Add ``movie`` (typed struct), ``bad_fields`` and ``status`` for a VARIANT record column.
 
     ``status`` is ``unparseable`` when the record is null or not a JSON object,
-    ``mistyped`` when some value has the wrong JSON type, else ``ok``.
+    ``mistyped`` when some value has the wrong JSON type, else ``ok``.  All
+    three columns come from one projection, where Spark's common-subexpression
+    elimination evaluates each field extraction and type check once per row.
     """
-    keep = list(df.columns)
     record = F.col(record_col)
-    # Stage 1: extract every checked value once.
-    stage1 = df.select(
-        *keep,
-        J.is_object(record).alias("_is_obj"),
-        *[J.get(record, jp).alias(_col_name("v", p)) for p, jp, _ in _CHECKED],
-        J.get(record, f"$.{_CASTING_PATH}").alias("_v_casting"),
-    )
-    # Stage 2: read each value's JSON type once.
-    stage2_cols = []
-    for p, _, kind in _CHECKED:
-        v = F.col(_col_name("v", p))
+    value, ok, bad = {}, {}, {}
+    for p, jp, kind in _CHECKED:
+        v = J.get(record, jp)
+        value[p] = v
         if kind == "object":
-            stage2_cols.append(
-                F.when(v.isNull(), F.lit(J.MISSING))
-                .when(F.is_variant_null(v), F.lit(J.NULL))
-                .when(J.is_object(v), F.lit(J.OBJECT))
-                .otherwise(F.lit("OTHER"))
-                .alias(_col_name("s", p))
-            )
+            present = v.isNotNull() & ~F.is_variant_null(v)
+            fit = J.is_object(v)
         else:
-            stage2_cols.append(F.schema_of_variant(v).alias(_col_name("s", p)))
-    stage2 = stage1.select(
-        "*",
-        *stage2_cols,
-        J.as_array(F.col("_v_casting")).alias("_casting_list"),
+            schema = F.schema_of_variant(v)
+            present = v.isNotNull() & (schema != "VOID")
+            fit = present & _fits(v, schema, kind)
+        ok[p] = F.coalesce(fit, F.lit(False))
+        bad[p] = F.coalesce(present & ~fit, F.lit(False))
+    casting_value = J.get(record, f"$.{_CASTING_PATH}")
+    casting = J.as_array(casting_value)
+    casting_present = casting_value.isNotNull() & ~F.coalesce(F.is_variant_null(casting_value), F.lit(False))
+    bad[_CASTING_PATH] = casting_present & (
+        casting.isNull() | F.coalesce(F.exists(casting, lambda e: ~J.is_object(e)), F.lit(False))
     )
-    # Stage 3: validity of each value and the typed values.
-    stage3_cols = []
-    for p, _, kind in _CHECKED:
-        v, s = F.col(_col_name("v", p)), F.col(_col_name("s", p))
-        if kind == "object":
-            present = s.isin(J.OBJECT, "OTHER")
-            ok = s == J.OBJECT
-        else:
-            present = v.isNotNull() & (s != "VOID")
-            ok = present & _fits(v, s, kind)
-        stage3_cols.append(F.coalesce(ok, F.lit(False)).alias(_col_name("ok", p)))
-        stage3_cols.append(F.coalesce(present & ~ok, F.lit(False)).alias(_col_name("bad", p)))
-    casting = F.col("_casting_list")
-    casting_present = F.col("_v_casting").isNotNull() & ~F.coalesce(F.is_variant_null(F.col("_v_casting")), F.lit(False))
-    list_bad = casting_present & (casting.isNull() | F.coalesce(F.exists(casting, lambda e: ~J.is_object(e)), F.lit(False)))
-    element_bad = [
-        F.coalesce(F.exists(casting, _element_mistyped(n, k)), F.lit(False)).alias(
-            _col_name("bad", f"{_CASTING_PATH}.{n}")
-        )
-        for n, k in CASTING_FIELDS
-    ]
-    stage3 = stage2.select(
-        "*",
-        *stage3_cols,
-        list_bad.alias(_col_name("bad", _CASTING_PATH)),
-        *element_bad,
-        F.transform(F.filter(F.coalesce(casting, F.array().cast("array<variant>")), J.is_object), _casting_element).alias(
-            "_casting"
-        ),
+    for n, k in CASTING_FIELDS:
+        bad[f"{_CASTING_PATH}.{n}"] = F.coalesce(F.exists(casting, _element_mistyped(n, k)), F.lit(False))
+    decoded_casting = F.transform(
+        F.filter(F.coalesce(casting, F.array().cast("array<variant>")), J.is_object), _casting_element
     )
-    # Stage 4: assemble the typed struct and the validation columns.
 
     def typed(p: str, kind: str) -> Column:
-        return _typed(F.col(_col_name("v", p)), F.col(_col_name("ok", p)), kind)
+        return _typed(value[p], ok[p], kind)
 
     stats = F.struct(
         *[typed(f"movieStats.{n}", k).alias(n) for n, k in STATS_FIELDS],
-        F.col("_casting").alias("casting"),
+        decoded_casting.alias("casting"),
         F.struct(*[typed(f"movieStats.rating.{n}", k).alias(n) for n, k in RATING_FIELDS]).alias("rating"),
     )
     fields = [stats.alias(n) if n == "movieStats" else typed(n, k).alias(n) for n, k in MOVIE_FIELDS]
-    bad_paths = [p for p, _, _ in _CHECKED] + [_CASTING_PATH] + [f"{_CASTING_PATH}.{n}" for n, _ in CASTING_FIELDS]
-    bad = F.array_sort(
-        F.filter(
-            F.array(*[F.when(F.col(_col_name("bad", p)), F.lit(p)) for p in bad_paths]), lambda x: x.isNotNull()
-        )
-    )
-    parsed = F.col("_is_obj")
-    out = stage3.select(
-        *keep,
-        F.when(parsed, F.struct(*fields)).otherwise(_empty_movie()).alias("movie"),
-        F.when(parsed, bad).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
-        parsed,
-    )
+    paths = sorted(bad)
+    bad_list = F.filter(F.array(*[F.when(bad[p], F.lit(p)) for p in paths]), lambda x: x.isNotNull())
+    parsed = J.is_object(record)
+    bad_fields = F.when(parsed, bad_list).otherwise(F.array().cast("array<string>"))
     status = (
         F.when(~parsed, F.lit(STATUS_UNPARSEABLE))
-        .when(F.size("bad_fields") > 0, F.lit(STATUS_MISTYPED))
+        .when(F.size(bad_list) > 0, F.lit(STATUS_MISTYPED))
         .otherwise(F.lit(STATUS_OK))
     )
-    return out.withColumn("status", status).drop("_is_obj")
+    return df.select(
+        "*",
+        F.when(parsed, F.struct(*fields)).otherwise(_empty_movie()).alias("movie"),
+        bad_fields.alias("bad_fields"),
+        status.alias("status"),
+    )
 
 
 def _empty_movie() -> Column:

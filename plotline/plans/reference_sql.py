@@ -208,3 +208,148 @@ terms AS (SELECT u.decade, count(*)::BIGINT AS n_terms,
 SELECT c.decade, c.n_docs, c.n_tokens, coalesce(t.n_terms, 0)::BIGINT AS n_terms,
        coalesce(t.n_new_terms, 0)::BIGINT AS n_new_terms
 FROM counts c LEFT JOIN terms t USING (decade)"""
+
+EXACT_DUPLICATE_SYNOPSES = _WITH_DOCS + r""",
+groups AS (SELECT overview, min(hit_id) AS group_id, count(*) AS group_size FROM docs
+           WHERE length(overview) > 0 GROUP BY overview HAVING count(*) >= 2)
+SELECT d.hit_id, g.group_id, g.group_size FROM docs d JOIN groups g USING (overview)"""
+
+HEAVY_TERMS = _WITH_BAGS + r"""
+SELECT term, count(*) AS est_count FROM tokens GROUP BY term
+HAVING count(*) >= 0.005 * (SELECT sum(len(tokens)) FROM bags)"""
+
+# Changes of the feed, one row per change id (repeated rows are copies).
+_CHANGES = r"""
+changes AS (SELECT DISTINCT change_id, hit_id, op, version, op_time, logged_at, body FROM movie_edits)"""
+
+DEDUPE_CHANGE_FEED = "WITH " + _CHANGES + r"""
+SELECT change_id, hit_id, op, version, op_time, logged_at, body FROM changes"""
+
+HOURLY_CHANGE_COUNTS = "WITH " + _CHANGES + r"""
+SELECT date_trunc('hour', op_time) AS window_start, op, count(*) AS n_changes,
+       count(DISTINCT hit_id) AS n_hits
+FROM changes GROUP BY date_trunc('hour', op_time), op"""
+
+LATE_CHANGE_REPORT = "WITH " + _CHANGES + r""",
+versions AS (SELECT hit_id, max(version) AS max_version FROM movie_hits GROUP BY hit_id)
+SELECT c.change_id, c.hit_id, c.op, c.op_time, c.logged_at,
+       floor((epoch_us(c.logged_at) - epoch_us(c.op_time)) / 1000000)::BIGINT AS delay_seconds,
+       coalesce(c.version <= v.max_version, false) AS is_stale
+FROM changes c LEFT JOIN versions v USING (hit_id)
+WHERE epoch_us(c.logged_at) - epoch_us(c.op_time) > 3600000000"""
+
+EDIT_ACTIVITY_PER_MOVIE = "WITH " + _CHANGES + r""",
+per_hit AS (
+  SELECT hit_id, count(*) FILTER (WHERE op = 'index') AS n_index,
+         count(*) FILTER (WHERE op = 'update') AS n_update,
+         count(*) FILTER (WHERE op = 'delete') AS n_delete,
+         min(op_time) AS first_op_time, max(op_time) AS last_op_time
+  FROM changes GROUP BY hit_id)
+SELECT p.*, p.hit_id IN (SELECT hit_id FROM movie_hits) AS in_export FROM per_hit p"""
+
+# Cast records whose payload is an object with role and name as JSON strings
+# and facebookLikes as a whole number that fits 32 bits.
+_TYPED_CAST = r"""
+typed_cast AS (
+  SELECT record_id, hit_id, payload->>'$.role' AS role, payload->>'$.name' AS name,
+         CAST(payload->>'$.facebookLikes' AS INTEGER) AS facebook_likes
+  FROM cast_maps
+  WHERE CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' THEN
+          json_type(payload, '$.role') = 'VARCHAR' AND json_type(payload, '$.name') = 'VARCHAR'
+          AND json_type(payload, '$.facebookLikes') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(payload->>'$.facebookLikes' AS BIGINT) BETWEEN -2147483648 AND 2147483647
+        ELSE false END)"""
+
+CONFORM_CAST_MAPS = "WITH " + _TYPED_CAST + r"""
+SELECT record_id, hit_id, role, name, facebook_likes FROM typed_cast"""
+
+CREDIT_LIKES_BY_ROLE = "WITH " + _TYPED_CAST + r"""
+SELECT role, count(*) AS n_records, count(DISTINCT hit_id) AS n_hits,
+       sum(facebook_likes)::BIGINT AS total_likes, max(facebook_likes) AS max_likes
+FROM typed_cast GROUP BY role"""
+
+# Cast elements of current hits: objects in a movieStats.casting array, with a
+# JSON string name; role kept when it is a JSON string.
+_CREDITS = r""",
+elements AS (
+  SELECT hit_id, unnest(json_extract(rec, '$.movieStats.casting[*]')) AS el FROM records
+  WHERE json_type(rec) = 'OBJECT' AND json_type(rec, '$.movieStats') = 'OBJECT'
+    AND json_type(rec, '$.movieStats.casting') = 'ARRAY'),
+credits AS (
+  SELECT hit_id, el->>'$.name' AS name,
+         CASE WHEN json_type(el, '$.role') = 'VARCHAR' THEN el->>'$.role' END AS role
+  FROM elements WHERE json_type(el) = 'OBJECT' AND json_type(el, '$.name') = 'VARCHAR')"""
+
+CAST_APPEARANCES = "WITH " + _RECORDS + _CREDITS + r"""
+SELECT name, count(DISTINCT hit_id) AS n_movies, count(*) AS n_credits,
+       coalesce(list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)), []) AS roles
+FROM credits GROUP BY name"""
+
+FIRST_NAMES_FROM_CASTING = "WITH " + _RECORDS + _CREDITS + r""",
+names AS (SELECT DISTINCT lower(firstname) AS first_name FROM first_name_list
+          WHERE firstname IS NOT NULL AND length(lower(firstname)) > 2),
+derived AS (SELECT hit_id, lower(split_part(name, ' ', 1)) AS first_name FROM credits)
+SELECT d.first_name, count(DISTINCT d.hit_id) AS n_movies,
+       d.first_name IN (SELECT first_name FROM names) AS in_list
+FROM derived d WHERE length(d.first_name) > 2 GROUP BY d.first_name"""
+
+# Stand-in topic weights: document i (by hit_id order) goes to topic i mod 8.
+_STANDIN = r""",
+standin_counts AS (
+  SELECT (i.doc_index % 8)::INTEGER AS topic, v.term_id, count(*) AS n
+  FROM tokens t JOIN doc_index i USING (hit_id) JOIN vocab v USING (term)
+  GROUP BY (i.doc_index % 8), v.term_id),
+standin AS (
+  SELECT topic, term_id, n::DOUBLE / sum(n) OVER (PARTITION BY topic) AS score FROM standin_counts),
+standin_top AS (
+  SELECT topic, rank::INTEGER AS rank, term_id, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, term_id) AS rank FROM standin)
+  WHERE rank <= 10),
+labelled AS (SELECT s.topic, s.rank, s.term_id, v.term AS label, s.score
+             FROM standin_top s JOIN vocab v USING (term_id))"""
+
+TOP_TOPIC_TERMS = _WITH_VOCAB.rstrip() + _STANDIN + "\nSELECT topic, rank, term_id, score FROM standin_top"
+
+LABEL_TOPIC_TERMS = _WITH_VOCAB.rstrip() + _STANDIN + "\nSELECT topic, rank, term_id, label, score FROM labelled"
+
+TOPIC_REPORT = _WITH_VOCAB.rstrip() + _STANDIN + r"""
+SELECT (topic + 1)::VARCHAR AS id,
+       list(struct_pack(id := term_id::VARCHAR, label := label, score := score) ORDER BY rank) AS terms
+FROM labelled GROUP BY topic"""
+
+TOPIC_CHART_SERIES = _WITH_VOCAB.rstrip() + _STANDIN + r"""
+SELECT (dense_rank() OVER (ORDER BY topic DESC) - 1)::INTEGER AS chart_order,
+       'Topic ' || (topic + 1)::VARCHAR AS legend, (rank - 1)::INTEGER AS position, label, score
+FROM labelled"""
+
+# Distinct genres of a document, when its genres value is an array of JSON strings.
+GENRE_SIGNATURE_TERMS = _WITH_VOCAB + r""",
+doc_genres AS (
+  SELECT DISTINCT hit_id, unnest(json_extract_string(rec, '$.genres[*]')) AS genre FROM docs
+  WHERE json_type(rec, '$.genres') = 'ARRAY'
+    AND list_bool_and(list_transform(json_extract(rec, '$.genres[*]'), lambda x: json_type(x) = 'VARCHAR'))),
+genre_docs AS (SELECT genre, count(*) AS n_docs FROM doc_genres GROUP BY genre),
+scores AS (
+  SELECT g.genre, w.term, sum(w.tf_idf) / any_value(n.n_docs) AS score, any_value(n.n_docs) AS n_docs
+  FROM weights w JOIN doc_genres g USING (hit_id) JOIN genre_docs n USING (genre)
+  GROUP BY g.genre, w.term)
+SELECT genre, rank::INTEGER AS rank, term, score, n_docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY score DESC, term) AS rank FROM scores)
+WHERE rank <= 10"""
+
+KEYWORD_TAG_AGREEMENT = _WITH_VOCAB + r""",
+keywords AS (
+  SELECT hit_id, list_distinct(list_transform(json_extract_string(rec, '$.movieStats.plotKeywords[*]'),
+                                              lambda x: lower(x))) AS keywords
+  FROM docs
+  WHERE json_type(rec, '$.movieStats') = 'OBJECT' AND json_type(rec, '$.movieStats.plotKeywords') = 'ARRAY'
+    AND list_bool_and(list_transform(json_extract(rec, '$.movieStats.plotKeywords[*]'),
+                                     lambda x: json_type(x) = 'VARCHAR'))),
+top_terms AS (
+  SELECT hit_id, list(term) AS top_terms FROM (
+    SELECT hit_id, term, row_number() OVER (PARTITION BY hit_id ORDER BY tf_idf DESC, term) AS rank
+    FROM weights) WHERE rank <= 10 GROUP BY hit_id)
+SELECT k.hit_id, len(k.keywords)::INTEGER AS n_keywords, len(t.top_terms)::INTEGER AS n_top,
+       len(list_intersect(k.keywords, t.top_terms))::INTEGER AS n_agree,
+       len(list_intersect(k.keywords, t.top_terms))::DOUBLE / len(t.top_terms) AS precision
+FROM keywords k JOIN top_terms t USING (hit_id) WHERE len(k.keywords) > 0"""
