@@ -3,8 +3,8 @@
 A window with an ORDER BY and no PARTITION BY moves every row into one task.
 Here the rows are instead range-partitioned on the sort key and sorted within
 each partition; ``monotonically_increasing_id`` then encodes (partition, place
-in partition).  The numbered frame is checkpointed so that the encoding is
-fixed, the per-partition row counts (one small row per partition) give each
+in partition).  The encoded frame is written once, so the codes are stored
+values; the per-partition row counts (one small row per partition) give each
 partition its starting offset, and a broadcast join of those offsets turns the
 encoding into a dense index.  The sort key must be unique so that the index
 does not depend on how the input was partitioned.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotline.session import materialize
+from plotline.session import stage
 
 _LOCAL_BITS = 33
 
@@ -39,7 +39,7 @@ def dense_index(
     the result depend on partitioning.
     """
     ranged = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
-    encoded = materialize(ranged.withColumn("_row_code", F.monotonically_increasing_id()))
+    encoded = stage(ranged.withColumn("_row_code", F.monotonically_increasing_id()), "numbered")
     coded = encoded.withColumn("_part", F.shiftright("_row_code", _LOCAL_BITS)).withColumn(
         "_local", F.col("_row_code").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

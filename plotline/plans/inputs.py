@@ -2,9 +2,8 @@
 
 Every job starts from the same chain: the export's current hits, decoded; the
 documents (films with a synopsis); their bags of words; the word lists; and the
-numbered vocabulary.  The functions here build that chain lazily as
-DataFrames; only the vocabulary is materialized (its dense numbering needs a
-fixed partition layout).
+numbered vocabulary.  The functions here build that chain as DataFrames; the
+bags are written once per job, since every later step reads them.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plotline.operators import export, text, vocabulary
+from plotline.session import stage
 from plotline.sources import tables, word_lists
 
 
@@ -24,7 +24,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bags(spark: SparkSession, folder: str) -> DataFrame:
-    return text.tokenize_documents(documents(spark, folder))
+    """The bags of words of the folder's synopses, staged once per job."""
+    return stage_bags(text.tokenize_documents(documents(spark, folder)))
+
+
+def stage_bags(bag_df: DataFrame) -> DataFrame:
+    """Write a job's bags once; every later step (vocabulary, weights, vectors) reads them.
+
+    Decoding and tokenizing the export is the costliest per-row work, and a
+    job reads its bags several times (lemma counts, numbering, frequencies).
+    """
+    return stage(bag_df, "bags")
 
 
 def stopwords(spark: SparkSession, folder: str) -> DataFrame:

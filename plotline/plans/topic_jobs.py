@@ -338,7 +338,7 @@ def retrain_topics_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     documents = films.where(J.is_object(F.col("record")) & (J.json_kind(overview) == J.STRING)).select(
         "hit_id", J.typed(overview, "string").alias("overview")
     )
-    bags = text.tokenize_documents(documents)
+    bags = inputs.stage_bags(text.tokenize_documents(documents))
     counts = vocabulary.lemma_counts(bags, inputs.lemma_table(spark, folder))
     vocab = vocabulary.build_vocabulary(counts, inputs.stopwords(spark, folder), inputs.first_names(spark, folder))
     path = fit_and_save(spark, bags, vocab, model_store.model_home(spark, folder, "retrained"))

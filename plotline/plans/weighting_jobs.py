@@ -69,7 +69,7 @@ def genre_signature_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre, the ten terms with the highest average TF-IDF over its films."""
     decoded = inputs.decoded_hits(spark, folder)
     docs = text.select_synopses(decoded, {"genres": F.array_distinct(F.col("movie.genres"))})
-    bags = text.tokenize_documents(docs, keep=("genres",))
+    bags = inputs.stage_bags(text.tokenize_documents(docs, keep=("genres",)))
     vocab = inputs.build_vocabulary(spark, folder, bag_df=bags)
     weights = weighting.tf_idf(bags, vocab)
     doc_genres = bags.select("hit_id", F.explode("genres").alias("genre"))
@@ -136,7 +136,7 @@ def keyword_tag_agreement(spark: SparkSession, folder: str) -> DataFrame:
     decoded = inputs.decoded_hits(spark, folder)
     keywords = F.array_distinct(F.transform(F.col("movie.movieStats.plotKeywords"), lambda k: F.lower(k)))
     docs = text.select_synopses(decoded, {"keywords": keywords})
-    bags = text.tokenize_documents(docs, keep=("keywords",))
+    bags = inputs.stage_bags(text.tokenize_documents(docs, keep=("keywords",)))
     vocab = inputs.build_vocabulary(spark, folder, bag_df=bags)
     top = weighting.top_per_group(
         weighting.tf_idf(bags, vocab), ["hit_id"], [F.col("tf_idf").desc(), F.col("term").asc()], KEYWORD_TOP_TERMS
@@ -157,7 +157,7 @@ def vocabulary_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
     decoded = inputs.decoded_hits(spark, folder)
     year = release_year(F.col("movie.release_date"))
     docs = text.select_synopses(decoded, {"decade": (year - year % 10).cast("int")})
-    bags = text.tokenize_documents(docs, keep=("decade",))
+    bags = inputs.stage_bags(text.tokenize_documents(docs, keep=("decade",)))
     vocab = inputs.build_vocabulary(spark, folder, bag_df=bags)
     dated = bags.where(F.col("decade").isNotNull())
     per_decade = dated.groupBy("decade").agg(

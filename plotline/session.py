@@ -62,6 +62,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder in the shared work folder and read it back.
+
+    Used for intermediate tables that several later steps read (the bags of
+    words of a job, a numbered table): the upstream work runs once instead of
+    once per consumer, and the lineage is cut.  Stored values, such as row
+    codes computed before the write, are kept exactly.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_session(app_name: str = "plotline", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
