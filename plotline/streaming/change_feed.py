@@ -185,8 +185,24 @@ def _term_deltas(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _latest_films(spark: SparkSession, store: FilmStore, before_batch: int | None = None) -> DataFrame:
-    films = spark.read.parquet(store.path("films"))
+# Hash buckets of hit_id that partition the store's folders: a micro-batch
+# reads only the buckets of the films it touches (dynamic partition pruning on
+# the semi-join with the touched hits).
+STORE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("hit_id"), F.lit(STORE_BUCKETS)).cast("int").alias("bucket")
+
+
+def _touching(df: DataFrame, touched: DataFrame | None) -> DataFrame:
+    return df if touched is None else df.join(touched, ["bucket", "hit_id"], "left_semi")
+
+
+def _latest_films(
+    spark: SparkSession, store: FilmStore, before_batch: int | None = None, touched: DataFrame | None = None
+) -> DataFrame:
+    films = _touching(spark.read.parquet(store.path("films")), touched)
     if before_batch is not None:
         films = films.where(F.col("batch_id") < before_batch)
     newest = films.groupBy("hit_id").agg(
@@ -198,11 +214,11 @@ def _latest_films(spark: SparkSession, store: FilmStore, before_batch: int | Non
 def prepare_store(spark: SparkSession, store: FilmStore, base: DataFrame, count_terms: bool) -> None:
     """Write the starting state once: export base, and its word counts as batch -1."""
     if not _exists(spark, store.path("base")):
-        base.select("hit_id", "version", "record").write.parquet(store.path("base"))
+        base.select("hit_id", "version", "record", _bucket()).write.partitionBy("bucket").parquet(store.path("base"))
         stored = spark.read.parquet(store.path("base"))
         stored.select(
-            "hit_id", F.lit(True).alias("live"), "version", "record", F.lit(-1).cast("long").alias("batch_id")
-        ).write.parquet(store.path("films"))
+            "hit_id", F.lit(True).alias("live"), "version", "record", F.lit(-1).cast("long").alias("batch_id"), "bucket"
+        ).write.partitionBy("bucket").parquet(store.path("films"))
         if count_terms:
             empty = stored.limit(0)
             _term_deltas(empty, stored).withColumn("batch_id", F.lit(-1).cast("long")).write.parquet(
@@ -228,9 +244,9 @@ def upsert_batch(
         try:
             base = spark.read.parquet(store.path("base"))
             entries = changes.latest_entries(changes.change_entries(batch))
-            entries.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-                store.path("entries")
-            )
+            entries.withColumn("batch_id", F.lit(batch_id).cast("long")).select("*", _bucket()).write.mode(
+                "append"
+            ).partitionBy("bucket").parquet(store.path("entries"))
             versions = base.select("hit_id", F.col("version").alias("base_version"))
             body_object = J.is_object(J.parse(F.col("body")))
             skipped = (
@@ -247,20 +263,21 @@ def upsert_batch(
             )
             skipped.write.mode("append").parquet(store.path("skipped"))
 
-            touched = batch.select("hit_id").distinct()
-            history = spark.read.parquet(store.path("entries")).join(touched, "hit_id", "left_semi")
-            latest = changes.latest_entries(history.drop("batch_id"))
-            resolved = changes.resolve_films(base.join(touched, "hit_id", "left_semi"), latest)
+            touched = batch.select("hit_id").distinct().select("hit_id", _bucket())
+            history = _touching(spark.read.parquet(store.path("entries")), touched)
+            latest = changes.latest_entries(history.drop("batch_id", "bucket"))
+            resolved = changes.resolve_films(_touching(base, touched), latest)
             delta = touched.join(resolved, "hit_id", "left").select(
                 "hit_id",
                 F.col("version").isNotNull().alias("live"),
                 "version",
                 "record",
                 F.lit(batch_id).cast("long").alias("batch_id"),
+                "bucket",
             )
             delta = delta.persist()
             if count_terms:
-                old = _latest_films(spark, store, before_batch=batch_id).join(touched, "hit_id", "left_semi")
+                old = _latest_films(spark, store, before_batch=batch_id, touched=touched)
                 old = old.where("live")
                 new = delta.where("live")
                 _term_deltas(old, new).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
@@ -268,7 +285,7 @@ def upsert_batch(
                 ).parquet(store.path("term_deltas"))
             if after_films is not None:
                 after_films(delta, base, batch_id)
-            delta.write.mode("append").parquet(store.path("films"))
+            delta.write.mode("append").partitionBy("bucket").parquet(store.path("films"))
             delta.unpersist()
         finally:
             batch.unpersist()
