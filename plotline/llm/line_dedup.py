@@ -135,7 +135,7 @@ def drop_repeated_lines(
         dropped.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line_no").alias("_gone")), "line-dropped"
     )
     runs.drop()
-    joined = docs.join(numbers, docs["doc_id"] == numbers["_of"], "left")
+    joined = docs.join(numbers.hint("merge"), docs["doc_id"] == numbers["_of"], "left")
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     return joined.withColumns(
         {
