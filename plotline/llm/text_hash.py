@@ -40,6 +40,12 @@ class Words(NamedTuple):
     hash: np.ndarray
     first: np.ndarray  # text i has the words first[i]:first[i + 1]
     text_start: np.ndarray  # text i has the bytes text_start[i]:text_start[i + 1]
+    total: np.ndarray  # running sums, for the hash of any span
+
+    def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes of each span, the same wherever they stand."""
+        inverse = powers_of(pow(_BASE, -1, 2**64), len(self.data) + 1)
+        return mixed((self.total[end] - self.total[start]) * inverse[start])
 
 
 def powers_of(base: int, n: int) -> np.ndarray:
@@ -100,8 +106,8 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Words:
     values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
     values *= powers_of(_BASE, n)
     np.cumsum(values, out=total[1:])
-    hashes = (total[end] - total[start]) * powers_of(pow(_BASE, -1, 2**64), n + 1)[start]
-    return Words(data, start, end, mixed(hashes), np.searchsorted(start, offsets), offsets)
+    words = Words(data, start, end, start, np.searchsorted(start, offsets), offsets, total)
+    return words._replace(hash=words.span_hashes(start, end))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

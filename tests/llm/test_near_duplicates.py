@@ -40,11 +40,12 @@ def corpus():
     lexicon = [f"w{i}" for i in range(3000)]
     rows = []
     base = rng.choices(lexicon, k=150)
-    for _ in range(70):
+    for _ in range(60):
         copy = list(base)
         for at in rng.sample(range(150), rng.randrange(0, 16)):
             copy[at] = rng.choice(lexicon)
         rows.append(" ".join(copy))
+    rows += [" ".join(base[: 150 - 5 * i]) for i in range(16)]
     for _ in range(12):
         text = rng.choices(lexicon, k=rng.randrange(4, 90))
         rows += [" ".join(text), " ".join(text).upper(), "\n".join(text[:-1])]
