@@ -7,9 +7,8 @@ exact match, and the remaining lemmas are numbered densely by count
 the vocabulary by their tokens' exact text, not by lemma, so a lemma seen only
 inflected stays in the vocabulary although no bag holds it as written.
 
-Lemma lookups run against the caller's lemma table.  A word list or lemma table
-is broadcast only when it is proven small (see ``plotline.operators.joins``);
-otherwise the join shuffles on the term.
+Lemma lookups run against the caller's lemma table.  Word lists and lemma tables
+carry no broadcast hint: adaptive execution broadcasts them where they are small.
 """
 
 from __future__ import annotations
@@ -18,13 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotline.functions.lemma_rules import english_lemma
-from plotline.operators.joins import small_or_shuffled
 from plotline.operators.numbering import dense_index
 from plotline.operators.text import explode_tokens
 
-WORD_LIST_MAX_ROWS = 2_000_000
-
-
 def token_counts(bags: DataFrame) -> DataFrame:
     """Occurrences of each distinct token over all bags: ``term``, ``n``."""
     return explode_tokens(bags).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
@@ -32,21 +27,14 @@ def token_counts(bags: DataFrame) -> DataFrame:
 
 def lemmatize_terms(terms: DataFrame, lemma_table: DataFrame) -> DataFrame:
     """Map each ``term`` to the table's lemma for it, else to itself: ``term``, ``lemma``."""
-    table = small_or_shuffled(lemma_table, WORD_LIST_MAX_ROWS)
-    return terms.join(table, "term", "left").select(
+    return terms.join(lemma_table, "term", "left").select(
         "term", F.coalesce(F.col("lemma"), F.col("term")).alias("lemma")
     )
 
 
-def lemmatize_by_rules(terms: DataFrame, lemma_table: DataFrame | None = None) -> DataFrame:
-    """English inflection rules for each ``term``; a lemma table, when given, wins."""
-    rules = F.coalesce(english_lemma(F.col("term")), F.col("term"))
-    if lemma_table is None:
-        return terms.select("term", rules.alias("lemma"))
-    table = small_or_shuffled(lemma_table.withColumnRenamed("lemma", "_exception"), WORD_LIST_MAX_ROWS)
-    return terms.join(table, "term", "left").select(
-        "term", F.coalesce(F.col("_exception"), rules).alias("lemma")
-    )
+def lemmatize_by_rules(terms: DataFrame) -> DataFrame:
+    """Map each ``term`` to its base form by English inflection rules: ``term``, ``lemma``."""
+    return terms.select("term", english_lemma(F.col("term")).alias("lemma"))
 
 
 def corpus_lemmas(bags: DataFrame, lemma_table: DataFrame) -> DataFrame:
@@ -73,7 +61,7 @@ def lemma_counts(bags: DataFrame, lemma_table: DataFrame) -> DataFrame:
 
 def remove_words(candidates: DataFrame, words: DataFrame, on: str = "term") -> DataFrame:
     """Anti-join: drop candidate rows whose ``on`` equals a word exactly."""
-    return candidates.join(small_or_shuffled(words, WORD_LIST_MAX_ROWS), on, "left_anti")
+    return candidates.join(words, on, "left_anti")
 
 
 def build_vocabulary(
