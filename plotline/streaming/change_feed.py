@@ -14,6 +14,7 @@ deltas carry their batch id and are read back deduplicated.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,19 +196,26 @@ def _latest_films(spark: SparkSession, store: FilmStore, before_batch: int | Non
     return newest.select("hit_id", "f.live", "f.version", "f.record")
 
 
+def _write_once(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Write ``rows`` unless ``path`` exists.  It appears complete or not at all, whenever a run stops."""
+    if not _exists(spark, path):
+        attempt = f"{path}-{uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
+        jvm = spark.sparkContext._jvm
+        source = jvm.org.apache.hadoop.fs.Path(attempt)
+        fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.rename(source, jvm.org.apache.hadoop.fs.Path(path))
+
+
 def prepare_store(spark: SparkSession, store: FilmStore, base: DataFrame, count_terms: bool) -> None:
     """Write the starting state once: export base, and its word counts as batch -1."""
-    if not _exists(spark, store.path("base")):
-        base.select("hit_id", "version", "record").write.parquet(store.path("base"))
-        stored = spark.read.parquet(store.path("base"))
-        stored.select(
-            "hit_id", F.lit(True).alias("live"), "version", "record", F.lit(-1).cast("long").alias("batch_id")
-        ).write.parquet(store.path("films"))
-        if count_terms:
-            empty = stored.limit(0)
-            _term_deltas(empty, stored).withColumn("batch_id", F.lit(-1).cast("long")).write.parquet(
-                store.path("term_deltas")
-            )
+    first = F.lit(-1).cast("long").alias("batch_id")
+    _write_once(spark, base.select("hit_id", "version", "record"), store.path("base"))
+    stored = spark.read.parquet(store.path("base"))
+    films = stored.select("hit_id", F.lit(True).alias("live"), "version", "record", first)
+    _write_once(spark, films, store.path("films"))
+    if count_terms:
+        _write_once(spark, _term_deltas(stored.limit(0), stored).select("*", first), store.path("term_deltas"))
 
 
 FilmHook = Callable[[DataFrame, DataFrame, int], None]
