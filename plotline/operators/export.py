@@ -55,7 +55,11 @@ def decode_movie_hits(hits: DataFrame) -> DataFrame:
     record instead of parsing the text again.
     """
     parsed = hits.select("hit_id", "version", "exported_at", M.record_from_body(F.col("body")).alias("record"))
-    current = newest_rows(parsed, ["exported_at", "record"]).select("hit_id", "version", "exported_at", "record")
+    # Rows of one version are copies, so one aggregation per hit is enough.
+    newest = parsed.groupBy("hit_id").agg(
+        F.max_by(F.struct("version", "exported_at", "record"), F.col("version")).alias("newest")
+    )
+    current = newest.select("hit_id", "newest.version", "newest.exported_at", "newest.record")
     return M.decode_frame(current)
 
 
