@@ -291,14 +291,16 @@ def completion_log_likelihood(
     observed = doc_terms.where(half == 0)
     scored = doc_terms.where(half == 1)
     theta = fold_in(observed, phi, unseen, doc_prior)
+    # A document without observed terms has the prior's mixture: all topics alike.
+    even = F.transform("unseen_phi", lambda _: F.lit(1.0) / F.size("unseen_phi"))
     probs = (
-        scored.join(theta, "hit_id")
+        scored.join(theta, "hit_id", "left")
         .join(phi, "term_id", "left")
         .crossJoin(F.broadcast(unseen))
         .select(
             "hit_id",
             F.aggregate(
-                F.zip_with("mixture", F.coalesce(F.col("phi"), F.col("unseen_phi")), lambda t, p: t * p),
+                F.zip_with(F.coalesce("mixture", even), F.coalesce(F.col("phi"), F.col("unseen_phi")), lambda t, p: t * p),
                 F.lit(0.0),
                 lambda a, x: a + x,
             ).alias("p"),

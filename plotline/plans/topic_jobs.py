@@ -25,7 +25,6 @@ from plotline.sources import model_store
 REPORT_TERMS = 10
 HELD_OUT_BUCKETS = 10
 CANDIDATE_TOPIC_COUNTS = (4, 8, 12)
-CHOOSE_ITERATIONS = 50
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -312,7 +311,7 @@ def held_out_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
     """Fit 4, 8 and 12 topics on nine tenths of the synopses; mark the best held-out perplexity.
 
-    Each candidate is fitted with 50 EM iterations on the same training part
+    Each candidate is fitted like the catalogue model, on the same training part
     and vocabulary.
     """
     bags = inputs.bags(spark, folder)
@@ -320,7 +319,7 @@ def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
     vocab = materialize_vocab(inputs.build_vocabulary(spark, folder, bag_df=train_bags))
     scores = None
     for k in CANDIDATE_TOPIC_COUNTS:
-        path = fit_and_save(spark, train_bags, vocab, fresh_path(spark, f"candidate_topics_k{k}"), k=k, max_iter=CHOOSE_ITERATIONS)
+        path = fit_and_save(spark, train_bags, vocab, fresh_path(spark, f"candidate_topics_k{k}"), k=k)
         rows = write_table(evaluate_held_out(spark, path, train_bags, test_bags), f"candidate_k{k}")
         scores = rows if scores is None else scores.unionByName(rows)
     best = Window.orderBy(F.col("perplexity").asc(), F.col("k").asc())
