@@ -13,6 +13,8 @@ tokens, which gives back the text's own bytes.
 from __future__ import annotations
 
 import base64
+import functools
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -32,11 +34,32 @@ PART_CHARS = 100_000
 _SAFE_CUT = re.compile("(?<=[!-~À-ɏ])(?= [!-~À-ɏ])")
 
 
+def ranks_of_lines(lines: bytes) -> dict[bytes, int]:
+    """The ranks of a ``.tiktoken`` file: each line holds a token in base 64 and its id."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
+def ranks_of_tokenizer(lines: bytes) -> dict[bytes, int]:
+    """The ranks in a ``tokenizers`` JSON file with a byte-level BPE whose ids follow its merges.
+
+    Such a file writes visible Latin-1 characters for their own bytes, and the characters
+    from U+0100 on for the other bytes in order.  Special tokens have no rank.
+    """
+    spec = json.loads(lines)
+    split, model = spec["pre_tokenizer"] or {}, spec["model"]
+    if split.get("type") != "ByteLevel" or split["add_prefix_space"] or spec["normalizer"] or model["type"] != "BPE":
+        raise ValueError("not a plain byte-level BPE tokenizer")
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*visible}))}
+    special = {token["content"] for token in spec["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+
+
 class Ranks:
-    """An encoding read from rank lines; ``parts`` and ``encode`` take whole texts."""
+    """An encoding made of ranks; ``encode`` takes whole texts."""
 
-    def __init__(self, lines: bytes) -> None:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self.encoding = tiktoken.Encoding(
             "local-ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -61,17 +84,15 @@ def safe_parts(text: str, part_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-_loaded: dict[int, Ranks] = {}
+@functools.lru_cache(maxsize=4)
+def loaded_ranks(lines: bytes, read: Callable[[bytes], dict[bytes, int]]) -> Ranks:
+    """The encoding that a file's content gives; each worker process builds it once."""
+    return Ranks(read(lines))
 
 
 def _with_ranks(lines: bytes, apply: Callable[[Ranks, pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-    """A function of a column that builds the encoding once per worker."""
-    key = hash(lines)
-
     def run(values: pa.Array) -> pa.Array:
-        if key not in _loaded:
-            _loaded[key] = Ranks(lines)
-        return apply(_loaded[key], values)
+        return apply(loaded_ranks(lines, ranks_of_lines), values)
 
     return run
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 import itertools
 import math
 import os
-import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,11 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plotline.llm.byte_tokens import loaded_ranks, ranks_of_tokenizer
 from plotline.session import stage
 from plotline.sources.tables import read_table
 
-_CACHED_WORDS = 400_000
-
 
 class Pattern(NamedTuple):
     """A sequence's lengths in order, and how many sequences are filled this way."""
@@ -182,62 +180,29 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a ``tokenizers`` file; the ids of frequent words are remembered.
-
-    The tokenizer never joins characters across the start of a word, so a text may be
-    cut before a single space that stands between two visible characters.
-    """
-
-    _word_start = re.compile("(?<=[!-~À-ɏ])(?= [!-~À-ɏ])")
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, without special tokens."""
-        cut = [self._word_start.split(text) for text in texts]
-        new = list({word for words in cut for word in words if word not in self.known})
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known = {}
-            new = list({word for words in cut for word in words})
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4")) for w, e in zip(some, encoded, strict=True))
-        known = self.known.__getitem__
-        empty = np.zeros(0, dtype="<u4")
-        return [np.concatenate([empty, *map(known, words)]) for words in cut]
-
-
-_loaded: dictt[str, WordTokenizer] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenise texts and cut them into pieces of at most ``capacity`` tokens.
 
+    ``tokenizer_path`` is a ``tokenizers`` file with a byte-level BPE; it is read here and
+    sent along with the code.  Special tokens in a text are ordinary text.
+
     Returns ``doc_id, piece, start, length, ids``: ``ids`` are little-endian 32-bit
     numbers, ``start`` is the place of the first one in its document.  Each document
     ends with ``end_id``.  Of a document that is too long only the first piece may be
     shorter than ``capacity``.  Null texts count as empty: one piece with ``end_id``.
     """
 
+    with open(tokenizer_path, "rb") as file:
+        lines = file.read()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _loaded:
-            _loaded[tokenizer_path] = WordTokenizer(tokenizer_path)
-        tokenizer = _loaded[tokenizer_path]
+        encode = loaded_ranks(lines, ranks_of_tokenizer).encode
         for whole in batches:
             for low in range(0, len(whole), 256):
                 batch = whole.slice(low, 256)
                 rows = []
-                texts = [text or "" for text in batch.column(1).to_pylist()]
-                for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts), strict=True):
-                    ids = np.append(ids, np.array([end_id], dtype="<u4"))
+                for doc_id, text in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                    ids = np.append(encode(text or ""), np.array([end_id], dtype="<u4"))
                     first = len(ids) % capacity or capacity
                     starts = [0, *range(first, len(ids), capacity)]
                     for piece, (a, b) in enumerate(itertools.pairwise([*starts, len(ids)])):

@@ -100,15 +100,18 @@ def test_clean_texts_stay_and_reports_add_up(spark):
     assert report[2]["spans"] == "" and report[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
-def test_word_tokenizer_equals_whole_texts():
+def test_ranks_of_a_tokenizer_file_give_its_ids():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
     texts = some_texts(random.Random(6), 150) + [t or "" for t in ODD_TEXTS] + ["a <|endoftext|> b", "a  b　 c  d"]
-    for text, ids in zip(texts, packing.WordTokenizer(path).encode(texts), strict=True):
-        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts += [f"a{chr(c)}1{chr(c)}. {chr(c)}{chr(c)}b" for c in range(0x3100)]
+    with open(path, "rb") as file:
+        ranks = byte_tokens.Ranks(byte_tokens.ranks_of_tokenizer(file.read()))
+    for text in texts:
+        assert ranks.encode(text, part_chars=40).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_every_piece_has_its_place(spark):
@@ -138,7 +141,7 @@ def test_byte_tokens_round_trip():
         lines = file.read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
     whole = tiktoken.Encoding("whole", pat_str=byte_tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    ours = byte_tokens.Ranks(lines)
+    ours = byte_tokens.Ranks(byte_tokens.ranks_of_lines(lines))
     for text in some_texts(random.Random(9), 100) + [t or "" for t in ODD_TEXTS]:
         ids = ours.encode(text, part_chars=20)
         assert ids.tolist() == whole.encode_ordinary(text)
