@@ -101,6 +101,8 @@ SPARK_TYPES = {
     "boolean": "boolean",
     "string": "string",
     "strings": "array<string>",
+    "object": "map<string,variant>",
+    "array": "array<variant>",
 }
 
 

@@ -3,9 +3,9 @@
 Two terms co-occur when one bag holds both.  A pair can only reach a minimum
 co-occurrence count when each of its terms is held by at least that many bags,
 so terms below the floor are dropped before any pair is formed (an exact
-pruning step).  Each document then forms the pairs of its remaining distinct
-terms inside the JVM, and the pair counts are combined map-side before the
-shuffle on the pair key.
+pruning step).  Each document then gives one row per remaining term with the
+terms after it, and each of these rows its pairs, so that no row holds all pairs
+of a document.  Pair counts are combined map-side before the shuffle on the pair key.
 """
 
 from __future__ import annotations
@@ -37,9 +37,11 @@ def cooccurrence_pmi(bags: DataFrame, vocab: DataFrame, min_pair_docs: int) -> D
     frequent = df.where(F.col("df") >= min_pair_docs)
     kept = held.join(frequent.select("term"), "term", "left_semi")
     per_doc = kept.groupBy("hit_id").agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    pairs = per_doc.where(F.size("terms") >= 2).select(F.explode(term_pairs(F.col("terms"))).alias("p"))
+    places = per_doc.select("terms", F.posexplode("terms").alias("place", "term_a"))
+    later_terms = F.slice("terms", F.col("place") + 2, F.size("terms"))
+    pairs = places.select("term_a", F.explode(later_terms).alias("term_b"))
     counted = (
-        pairs.groupBy(F.col("p.term_a").alias("term_a"), F.col("p.term_b").alias("term_b"))
+        pairs.groupBy("term_a", "term_b")
         .agg(F.count(F.lit(1)).alias("n_ab"))
         .where(F.col("n_ab") >= min_pair_docs)
     )

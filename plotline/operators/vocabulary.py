@@ -82,9 +82,7 @@ def build_vocabulary(
     if min_count is not None:
         candidates = candidates.where(F.col("n") >= min_count)
     order = [F.col("n").desc(), F.col("term").asc()]
-    if max_terms is not None:
-        # The cap keeps the first terms of the vocabulary order; a global
-        # top-k (TakeOrderedAndProject) keeps at most max_terms rows per task.
-        candidates = candidates.orderBy(*order).limit(max_terms)
     numbered = dense_index(candidates, order, "term_id")
+    if max_terms is not None:
+        numbered = numbered.where(F.col("term_id") < max_terms)
     return numbered.select(F.col("term_id").cast("int"), "term", "n")

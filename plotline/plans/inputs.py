@@ -23,9 +23,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return text.select_synopses(decoded_hits(spark, folder))
 
 
+def tokenized(spark: SparkSession, folder: str) -> DataFrame:
+    """The bags of words of the folder's synopses, for jobs that read them once."""
+    return text.tokenize_documents(documents(spark, folder))
+
+
 def bags(spark: SparkSession, folder: str) -> DataFrame:
     """The bags of words of the folder's synopses, staged once per job."""
-    return stage_bags(text.tokenize_documents(documents(spark, folder)))
+    return stage_bags(tokenized(spark, folder))
 
 
 def stage_bags(bag_df: DataFrame) -> DataFrame:

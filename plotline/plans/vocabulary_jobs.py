@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotline.operators import text, vectors, vocabulary
+from plotline.operators import vectors, vocabulary
 from plotline.plans import inputs
 from plotline.plans.outputs import write_table
 
@@ -31,7 +31,7 @@ def lemmatize_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def english_lemmas(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct corpus token with its lemma by English inflection rules alone."""
-    terms = text.tokenize_documents(inputs.documents(spark, folder)).select(F.explode("tokens").alias("term")).distinct()
+    terms = inputs.tokenized(spark, folder).select(F.explode("tokens").alias("term")).distinct()
     return vocabulary.lemmatize_by_rules(terms)
 
 
