@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotline.functions import json_types as J
+from plotline.functions.text import release_year
 from plotline.operators import movies as M
 
 HIT_COLUMNS = ["hit_id", "index_name", "version", "exported_at", "body"]
@@ -73,6 +74,32 @@ def quarantine_bad_hits(decoded: DataFrame) -> DataFrame:
     )
 
 
+def box_office(decoded: DataFrame) -> DataFrame:
+    """Films, budgets, revenues and revenue per budget by genre and release decade.
+
+    A null genre stands for all films and a null decade for all years, so the
+    totals sit beside the details.  Only films with a budget and a revenue above
+    0 count (0 means unknown).  A film counts once under each distinct genre; one
+    without genres or without a year counts in the totals only.
+    """
+    films = decoded.where("movie.budget > 0 and movie.revenue > 0")
+    year = release_year(F.col("movie.release_date"))
+    total = F.array(F.lit(None))
+    genres = F.array_distinct(F.concat(F.coalesce("movie.genres", F.array().cast("array<string>")), total))
+    decades = F.array_distinct(F.concat(F.array((year - year % 10).cast("int")), total))
+    cells = films.select(F.explode(genres).alias("genre"), decades.alias("decades"), "movie.budget", "movie.revenue")
+    sums = (
+        cells.select("genre", F.explode("decades").alias("decade"), "budget", "revenue")
+        .groupBy("genre", "decade")
+        .agg(
+            F.count("*").alias("n_movies"),
+            F.sum("budget").alias("total_budget"),
+            F.sum("revenue").alias("total_revenue"),
+        )
+    )
+    return sums.withColumn("revenue_ratio", F.col("total_revenue") / F.col("total_budget"))
+
+
 def movie_field_profile(decoded: DataFrame) -> DataFrame:
     """Per top-level field: hits with it well typed, JSON null, missing or mistyped.
 

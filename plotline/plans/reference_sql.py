@@ -337,6 +337,30 @@ SELECT genre, rank::INTEGER AS rank, term, score, n_docs FROM (
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY score DESC, term) AS rank FROM scores)
 WHERE rank <= 10"""
 
+# Films with a known budget and revenue; a null genre or decade stands for all of them.
+BOX_OFFICE_BY_GENRE_AND_DECADE = "WITH " + _RECORDS + r""",
+films AS (
+  SELECT hit_id, CAST(rec->>'$.budget' AS DOUBLE) AS budget, CAST(rec->>'$.revenue' AS BIGINT) AS revenue,
+         CASE WHEN json_type(rec, '$.release_date') = 'VARCHAR'
+                   AND regexp_full_match(left(rec->>'$.release_date', 4), '[0-9]{4}')
+              THEN CAST(left(rec->>'$.release_date', 4) AS INTEGER) // 10 * 10 END AS decade,
+         CASE WHEN json_type(rec, '$.genres') = 'ARRAY'
+                   AND list_bool_and(list_transform(json_extract(rec, '$.genres[*]'), lambda x: json_type(x) = 'VARCHAR'))
+              THEN json_extract_string(rec, '$.genres[*]') END AS genres
+  FROM records
+  WHERE json_type(rec) = 'OBJECT' AND json_type(rec, '$.budget') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(rec, '$.revenue') IN ('BIGINT', 'UBIGINT')),
+known AS (SELECT * FROM films WHERE budget > 0 AND revenue > 0),
+by_genre AS (SELECT DISTINCT hit_id, budget, revenue, decade, unnest(genres) AS genre FROM known),
+cells AS (
+  SELECT genre, decade, budget, revenue FROM by_genre WHERE decade IS NOT NULL
+  UNION ALL SELECT genre, NULL, budget, revenue FROM by_genre
+  UNION ALL SELECT NULL, decade, budget, revenue FROM known WHERE decade IS NOT NULL
+  UNION ALL SELECT NULL, NULL, budget, revenue FROM known)
+SELECT genre, decade, count(*) AS n_movies, sum(budget) AS total_budget, sum(revenue)::BIGINT AS total_revenue,
+       sum(revenue) / sum(budget) AS revenue_ratio
+FROM cells GROUP BY genre, decade"""
+
 KEYWORD_TAG_AGREEMENT = _WITH_VOCAB + r""",
 keywords AS (
   SELECT hit_id, list_distinct(list_transform(json_extract_string(rec, '$.movieStats.plotKeywords[*]'),

@@ -1,4 +1,4 @@
-"""Readers for the catalogue tables stored as Parquet, one folder per data set.
+"""Readers for the catalogue tables, stored as Parquet with one folder per data set, and for exports in other formats.
 
 Each table lives at ``<folder>/<name>.parquet`` (a file or a folder of part
 files).  Readers select only the columns the jobs use so that the Parquet scan
@@ -31,6 +31,20 @@ def read_movie_hits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+EXPORT_SCHEMA = "hit_id string, index_name string, version bigint, exported_at timestamp, body string"
+
+
+def read_export(
+    spark: SparkSession, path: str, file_format: str = "json", options: dict[str, str] | None = None
+) -> DataFrame:
+    """An index export in any format that Spark reads, with the reader's ``options``.
+
+    The files hold the columns of ``movie_hits``; as JSON lines, one object per
+    row with ``body`` as text.  Columns are found by name and nothing is inferred.
+    """
+    return spark.read.format(file_format).options(**(options or {})).schema(EXPORT_SCHEMA).load(path)
+
+
 def read_movie_edits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MOVIE_EDITS).select(
         "change_id", "hit_id", "op", "version", "op_time", "logged_at", "body"

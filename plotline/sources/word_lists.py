@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 
 def read_csv_list(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV word list with a header; every column as text, whitespace kept."""
+    """A CSV word list with a header; every column as text, whitespace kept.
+
+    Quoted values may hold commas, line breaks and doubled quotes.
+    """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -45,6 +50,18 @@ def load_first_names(raw: DataFrame, column: str = "firstname") -> DataFrame:
     )
 
 
+def read_word_lists(spark: SparkSession, stopwords_path: str, first_names_path: str) -> DataFrame:
+    """Both word lists from CSV files: ``list_name`` (``stopwords`` or ``firstnames``) and ``word``.
+
+    Empty values are no words.
+    """
+    stopwords = load_stopwords(read_csv_list(spark, stopwords_path)).where("stopword != ''")
+    names = load_first_names(read_csv_list(spark, first_names_path))
+    return stopwords.select(F.lit("stopwords").alias("list_name"), F.col("stopword").alias("word")).union(
+        names.select(F.lit("firstnames"), "first_name")
+    )
+
+
 def load_lemma_table(raw: DataFrame, term_col: str = "term", lemma_col: str = "lemma") -> DataFrame:
     """One row per term: the least non-null lemma given for it (``term``, ``lemma``)."""
     return (
