@@ -28,7 +28,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plotline.operators.text import distinct_terms
 from plotline.operators.vectors import sparse_features
 from plotline.session import materialize
 
@@ -50,19 +49,16 @@ class FittedTopics:
     k: int
 
 
-def training_frame(
-    bags: DataFrame, vocab: DataFrame, vocab_terms: list[str], partitions: int | None = None
-) -> DataFrame:
+def training_frame(bags: DataFrame, vocab: DataFrame, partitions: int | None = None) -> DataFrame:
     """Binary vectors of the documents holding a vocabulary term, checkpointed for the fit.
 
     Documents are spread over ``partitions`` by ``hit_id`` first: the fit's
     graph inherits the partitioning of its input.
     """
-    held = distinct_terms(bags).join(vocab.select("term"), "term", "left_semi").select("hit_id").distinct()
-    docs = bags.join(held, "hit_id", "left_semi")
+    docs = sparse_features(bags, vocab)
     if partitions:
-        docs = docs.repartition(partitions, "hit_id")
-    return materialize(sparse_features(docs, vocab_terms).select("hit_id", "features"))
+        docs = docs.repartition(partitions, "hit_id").sortWithinPartitions("hit_id")
+    return materialize(docs)
 
 
 def fit_topics(

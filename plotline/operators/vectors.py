@@ -8,12 +8,14 @@ vectors put the number of occurrences.  The long form has one row per
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from plotline.operators.numbering import dense_index
 from plotline.operators.text import distinct_terms, explode_tokens
+from plotline.session import fresh_path
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
@@ -65,15 +67,23 @@ def lemma_vectors(bags: DataFrame, vocab: DataFrame, doc_index: DataFrame, lemma
     return _with_index_and_width(entries, doc_index, vocab)
 
 
-def sparse_features(bags: DataFrame, vocab_terms: list[str], binary: bool = True) -> DataFrame:
-    """Add ``features``: an MLlib sparse vector over ``vocab_terms`` (the term at id i).
+def sparse_features(bags: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``hit_id, features``: binary MLlib vectors of the documents that hold a vocabulary term.
 
-    ``CountVectorizerModel`` matches tokens to terms by exact text inside the
-    JVM; the term list travels to executors once as part of the model.
+    Terms are matched by a join, so the vocabulary stays distributed; only its
+    size is needed as a number.  The vectors are written in the form in which
+    Parquet files hold MLlib vectors and read back as such.
     """
-    if not vocab_terms:
-        raise ValueError("the vocabulary is empty; there is nothing to vectorize")
-    model = CountVectorizerModel.from_vocabulary(
-        vocab_terms, inputCol="tokens", outputCol="features", binary=binary, minTF=1.0
+    width = vocab.count()
+    ids = distinct_terms(bags).join(vocab.select("term", "term_id"), "term")
+    held = ids.groupBy("hit_id").agg(F.sort_array(F.collect_list(F.col("term_id").cast("int"))).alias("indices"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width).cast("int").alias("size"),
+        "indices",
+        F.transform("indices", lambda _: F.lit(1.0)).alias("values"),
     )
-    return model.transform(bags)
+    path = fresh_path(bags.sparkSession, "features")
+    held.select("hit_id", sparse.alias("features")).write.parquet(path)
+    schema = StructType([StructField("hit_id", StringType()), StructField("features", VectorUDT())])
+    return bags.sparkSession.read.schema(schema).parquet(path)

@@ -39,15 +39,9 @@ def fit_and_save(
     k: int = topics.DEFAULT_TOPICS,
     max_iter: int = topics.DEFAULT_ITERATIONS,
 ) -> str:
-    """Fit EM LDA on binary vectors of ``bags`` over ``vocab`` and save it under ``home``.
-
-    The vocabulary is gathered once as the model's term list (a fitted topic
-    model is as wide as its vocabulary); cap it with ``capped_vocabulary`` for
-    very large corpora.
-    """
+    """Fit EM LDA on binary vectors of ``bags`` over ``vocab`` and save it under ``home``."""
     vocab = vocab.persist()
-    terms = [row.term for row in vocab.orderBy("term_id").select("term").collect()]
-    train = topics.training_frame(bags, vocab, terms, _partitions(spark))
+    train = topics.training_frame(bags, vocab, _partitions(spark))
     fitted = topics.fit_topics(
         train, k=k, max_iter=max_iter, doc_prior=50.0 / k + 1.0, term_prior=topics.DEFAULT_TERM_PRIOR
     )

@@ -28,7 +28,7 @@ def planted(spark):
     bags = spark.createDataFrame(rows, "hit_id string, tokens array<string>").withColumn("n_tokens", F.size("tokens"))
     terms = sorted({w for t in THEMES for w in t})
     vocab = spark.createDataFrame([(i, t, 1) for i, t in enumerate(terms)], "term_id int, term string, n long")
-    train = topics.training_frame(bags, vocab, terms, partitions=3)
+    train = topics.training_frame(bags, vocab, partitions=3)
     fitted = topics.fit_topics(train, k=2, max_iter=30, doc_prior=1.1, seed=42)
     doc_index = bags.select("hit_id", F.monotonically_increasing_id().alias("doc_index"))
     home = tempfile.mkdtemp(prefix="planted-")
@@ -104,3 +104,15 @@ def test_fold_in_matches_training_mixture(spark, planted):
         heavy_inferred = max(range(2), key=lambda k: mixture[k])
         heavy_trained = max(trained[hit_id], key=trained[hit_id].get)
         assert heavy_inferred == heavy_trained
+
+
+def test_training_vectors_hold_each_documents_terms(spark, planted):
+    bags, vocab, _, rows = planted
+    ids = {r.term: r.term_id for r in vocab.collect()}
+    found = {r.hit_id: r.features for r in topics.training_frame(bags, vocab).collect()}
+    assert set(found) == {hit for hit, words in rows if words}
+    for hit, words in rows:
+        if words:
+            assert found[hit].size == len(ids)
+            assert found[hit].indices.tolist() == sorted(ids[w] for w in words)
+            assert set(found[hit].values.tolist()) == {1.0}
