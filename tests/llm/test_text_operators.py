@@ -32,7 +32,8 @@ def test_counts_equal_a_plain_loop():
         repeated = {i + j for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for j in range(8)}
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         symbols = len(re.findall(r"[#*$%&|<>]", text))
-        assert got == [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)]
+        repeats = [len(lines) - len(set(lines)), len(repeated), len(lines)]
+        assert got == [len(words), sum(map(len, words)), symbols, *repeats]
 
 
 def test_rules_adapt_to_language_and_source(spark):
@@ -50,6 +51,25 @@ def test_rules_adapt_to_language_and_source(spark):
     assert quality_rules.apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_limits_come_from_the_texts_alone(spark):
+    """Made-up texts: few signs fail in clean prose, one does not; a menu word between lines fails, one repeated line does not."""
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in ("alp", "bet", "gam", "del", "eps") for b in ("ha", "ro", "mi", "ta", "no", "si")]
+    lines = lambda n: [" ".join(rng.choices(words, k=10)) for _ in range(n)]
+    rows = [(i, "en", "news", "\n".join(lines(rng.randrange(20, 40)))) for i in range(300)]
+    rows += [(1000, "en", "news", "\n".join(lines(29) + ["$ # " * 15]))]
+    rows += [(1001, "en", "news", "\n".join(f"{x}\nhome" for x in lines(20)))]
+    again = lines(25)
+    rows += [(1002, "en", "news", "\n".join([*again, again[0]])), (1003, "en", "news", "\n".join(lines(4)) + " &")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, text string")
+    found = {r["doc_id"]: r for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert {i for i, r in found.items() if not r["kept"]} == {1000, 1001}
+    counts = quality_rules.count_texts(docs.where("doc_id < 1000"))
+    [limits] = quality_rules.adaptive_limits(counts, 6.0, 200).collect()
+    assert limits["max_symbol_share"] < 0.01 and limits["max_dup_line_share"] < 0.15 and limits["max_word_length"] < 7
+
+
 def test_plain_data_equals_the_patterns():
     """Addresses and numbers are made up."""
     rng = random.Random(4)
