@@ -12,9 +12,9 @@ above the middle half is therefore at least what a few events make in a text of
 group's median length: wide where texts are too short to tell, close where they are
 long.  A single event never fails a text.
 
-Sketches of small groups say little.  Each group's limits are therefore taken
-from the merged sketch of its whole language while the group has fewer than
-``min_group`` texts.
+Sketches of small groups say little.  Each limit is therefore a blend of the group's own
+and that of its whole language.  The weight of the group's own grows smoothly with its
+texts, so no text is judged by another standard because its group passed some size.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def _limits(sketches: dict[str, Column], reach: float) -> list[Column]:
     return out
 
 
-def adaptive_limits(counts: DataFrame, reach: float, min_group: int) -> DataFrame:
+def adaptive_limits(counts: DataFrame, reach: float, blend_texts: int) -> DataFrame:
     """``lang, source`` and the limit ``max_<rule>`` of each rule in ``RULES``."""
     shares = [F.expr(f"double({count} / {whole})").alias(name) for name, (count, whole, _) in RULES.items()]
     lengths = [F.col(name).cast("double").alias(name) for name in LENGTHS]
@@ -152,15 +152,15 @@ def adaptive_limits(counts: DataFrame, reach: float, min_group: int) -> DataFram
         *[c.alias(f"all_{name}") for c, name in zip(_limits(columns, reach), RULES, strict=True)],
     )
     joined = own.join(whole, F.col("lang").eqNullSafe(F.col("of_lang")))
-    small = F.col("texts") < min_group
+    weight = F.col("texts") / (F.col("texts") + blend_texts)
     return joined.select(
         "lang",
         "source",
-        *[F.when(small, F.col(f"all_{n}")).otherwise(F.col(f"max_{n}")).alias(f"max_{n}") for n in RULES],
+        *[(weight * F.col(f"max_{n}") + (1 - weight) * F.col(f"all_{n}")).alias(f"max_{n}") for n in RULES],
     )
 
 
-def apply_quality_rules(docs: DataFrame, reach: float = 6.0, min_group: int = 200) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, reach: float = 6.0, blend_texts: int = 200) -> DataFrame:
     """Count and judge every text of ``docs``.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -169,12 +169,13 @@ def apply_quality_rules(docs: DataFrame, reach: float = 6.0, min_group: int = 20
     limit of its language and source.  A limit lies ``reach`` times the width of the
     group's middle half above that half, or as far as ``reach / 2`` signs, lines or
     repeats would take a text of median length.  The first of them in a text is not counted.
+    A group of ``blend_texts`` texts has limits halfway between its own and its language's.
 
     Null and empty texts have no words and fail.  Null languages and sources form
     groups of their own.  Rows that repeat a ``doc_id`` are judged each.
     """
     counts = stage(count_texts(docs), "quality-counts")
-    limits = adaptive_limits(counts, reach, min_group)
+    limits = adaptive_limits(counts, reach, blend_texts)
     # One row for each language and source; the groups of a text are joined null-safe.
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     judged = counts.join(

@@ -70,6 +70,18 @@ def test_limits_come_from_the_texts_alone(spark):
     assert limits["max_symbol_share"] < 0.01 and limits["max_dup_line_share"] < 0.15 and limits["max_word_length"] < 7
 
 
+def test_limits_change_smoothly_with_the_size_of_a_group(spark):
+    """Made-up counts: the source "terse" has shorter words than the rest of its language."""
+    limits = []
+    for n in (199, 200):
+        rows = [("en", "terse", 400 + i % 9, 100) for i in range(n)] + [("en", "wide", 700 + i % 9, 100) for i in range(900)]
+        counts = spark.createDataFrame(rows, "lang string, source string, word_chars bigint, n_words bigint")
+        counts = counts.selectExpr("*", "0L n_symbols", "0L n_dup_lines", "0L n_repeat_words", "10L n_lines")
+        found = quality_rules.adaptive_limits(counts, 6.0, 200).where("source = 'terse'").collect()
+        limits.append(found[0]["max_word_length"])
+    assert abs(limits[0] - limits[1]) < 0.05
+
+
 def test_plain_data_equals_the_patterns():
     """Addresses and numbers are made up."""
     rng = random.Random(4)
