@@ -1,18 +1,23 @@
-"""Licence notices in texts, found by winnowed fingerprints and aligned word by word.
-
-The templates are cut into short word windows; winnowing keeps the smallest hash of
-every few windows.  An inverted index from these fingerprints to the templates tells,
-for each text, which templates may stand in it and where.  Each candidate is then
-aligned with the words around that place.  The alignment allows changed, missing and
-added words within a band, and reports how much of the template is matched, and where.
-
-The index is as large as the list of templates, whatever the size of the corpus.
+"""Licence notices in texts, found by word fingerprints and aligned word by word.
+
+The templates are cut into short word windows.  An inverted index from these
+fingerprints to the templates tells, for each text, which templates may stand in it
+and where.  All windows are kept: a notice of a few words has few of them, and their
+number tells how many must be left when the least share of the template is matched.
+Places with fewer cannot hold the notice; only the others are aligned with the words
+around them.  The alignment allows changed, missing and added words within a band, and
+reports how much of the template is matched, and where.  Versions of a licence differ
+in a word or two, so a notice also needs the phrases that name its licence and version.
+
+Signs around words are ignored, and so are words of signs only, such as those at the
+start of comment lines.  The index is as large as the list of templates, whatever the
+size of the corpus.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotline.llm.license_texts import NOTICES
-from plotline.llm.text_hash import raw_texts, row_slices, window_hashes, words_of
+from plotline.llm.license_texts import NOTICES, TELLING
+from plotline.llm.text_hash import Words, raw_texts, row_slices, window_hashes, words_of
 from plotline.sources.tables import read_table
 
-WINDOW_WORDS = 3
-WINNOWED = 4
+#: Words in a fingerprint: of templates under ``SHORT`` words, and of the others.
+WINDOW_WORDS = (2, 3)
+SHORT = 15
 BAND = 12
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = True
+
 
 class Span(NamedTuple):
     """A notice in a text: words ``first_word:end_word`` hold ``matched`` of the template's words."""
@@ -39,12 +48,18 @@ class Span(NamedTuple):
     coverage: float
 
 
-def winnow(windows: np.ndarray, width: int) -> np.ndarray:
-    """Places of the smallest hash in every run of ``width`` hashes."""
-    if len(windows) <= width:
-        return np.array([int(np.argmin(windows))]) if len(windows) else np.zeros(0, np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(windows, width)
-    return np.unique(np.argmin(runs, axis=1) + np.arange(len(runs)))
+def bare_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words without the signs around them, and their numbers; words of signs only are left out."""
+    letters = np.flatnonzero(_LETTER[words.data])
+    first = np.searchsorted(letters, words.start)
+    stop = np.searchsorted(letters, words.end)
+    number = np.flatnonzero(stop > first)
+    return words.span_hashes(letters[first[number]], letters[stop[number] - 1] + 1), number
+
+
+def _hashes(text: str) -> np.ndarray:
+    data, offsets = raw_texts(pa.array([text]))
+    return bare_words(words_of(data, offsets, fold_case=True))[0]
 
 
 def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
@@ -70,61 +85,120 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tupl
     return matched, first, -end
 
 
+class Fingerprints:
+    """Windows of ``size`` words, and the templates and places where they stand."""
+
+    def __init__(self, size: int, templates: Mapping[int, np.ndarray]) -> None:
+        self.size = size
+        windows = {number: window_hashes(words, size) for number, words in templates.items()}
+        hashes = np.concatenate([np.zeros(0, np.uint64), *windows.values()])
+        order = np.argsort(hashes, kind="stable")
+        self.template = np.repeat(np.array(list(windows), np.int64), [len(w) for w in windows.values()])[order]
+        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(w)) for w in windows.values())])[order]
+        self.known, self.first = np.unique(hashes[order], return_index=True)
+        self.stop = np.append(self.first[1:], len(hashes))
+        # Most windows of a text are in no template; their upper bits tell so at once.
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.known >> np.uint64(44)] = True
+
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``at, template, place`` of every window of ``hashes`` that stands in a template."""
+        windows = window_hashes(hashes, self.size)
+        at = np.flatnonzero(self.maybe[windows >> np.uint64(44)])
+        entry = np.searchsorted(self.known, windows[at])
+        found = np.append(self.known, np.uint64(0))[entry] == windows[at]
+        at, entry = at[found], entry[found]
+        n = self.stop[entry] - self.first[entry]
+        row = np.repeat(self.first[entry] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(at, n), self.template[row], self.place[row]
+
+
 class TemplateIndex:
-    """Fingerprints of templates, and the search for them in the words of a text."""
-
-    def __init__(self, templates: Mapping[str, str], min_coverage: float) -> None:
-        self.min_coverage = min_coverage
-        self.words: dict[str, np.ndarray] = {}
-        self.places: dict[int, list[tuple[str, int]]] = defaultdict(list)
-        for name, text in templates.items():
-            data, offsets = raw_texts(pa.array([text]))
-            self.words[name] = words_of(data, offsets, fold_case=True).hash
-            windows = window_hashes(self.words[name], WINDOW_WORDS)
-            for at in winnow(windows, WINNOWED).tolist():
-                self.places[int(windows[at])].append((name, at))
-        self.known = np.array(sorted(self.places), dtype=np.uint64)
-
-    def find(self, hashes: np.ndarray, windows: np.ndarray, hits: np.ndarray) -> list[Span]:
-        """Notices in a text; ``hits`` are the places of ``windows`` that the index holds."""
-        starts: dict[str, list[int]] = defaultdict(list)
-        for at in hits.tolist():
-            for name, place in self.places[int(windows[at])]:
-                starts[name].append(at - place)
-        spans = []
-        for name, found in starts.items():
-            template, done = self.words[name], None
-            for shift in sorted(found):
-                if done is not None and shift <= done:
-                    continue
-                done = shift + BAND
-                low = max(0, shift - BAND)
-                part = hashes[low : shift + len(template) + 2 * BAND]
-                matched, first, end = align(template, part, shift - low + BAND // 2, BAND)
-                if matched >= self.min_coverage * len(template):
-                    spans.append(Span(name, low + first, low + end, matched, matched / len(template)))
-        # Of notices that overlap, the one with most matched words stays.
-        kept: list[Span] = []
-        for span in sorted(spans, key=lambda s: (-s.matched, -s.coverage, s.first_word, s.template)):
-            if all(span.end_word <= k.first_word or span.first_word >= k.end_word for k in kept):
-                kept.append(span)
-        return sorted(kept, key=lambda s: s.first_word)
+    """Fingerprints of templates, and the search for them in the words of texts."""
+
+    def __init__(
+        self, templates: Mapping[str, str], min_coverage: float, telling: Mapping[str, Sequence[str]]
+    ) -> None:
+        self.names = list(templates)
+        self.words = [_hashes(text) for text in templates.values()]
+        self.least = [max(1, math.ceil(min_coverage * len(words) - 1e-9)) for words in self.words]
+        self.telling = [[_hashes(phrase) for phrase in telling.get(name, ())] for name in self.names]
+        # Long texts drift further: each added or missing word shifts all that follow.
+        self.band = [BAND + len(words) // 50 for words in self.words]
+        is_short = [len(words) < SHORT for words in self.words]
+        self.prints = [
+            Fingerprints(size, {i: words for i, words in enumerate(self.words) if is_short[i] == short})
+            for size, short in zip(WINDOW_WORDS, (True, False), strict=True)
+        ]
+        # A missing word breaks as many windows as it has words, an added one breaks one fewer.
+        self.needed = np.ones(len(self.words), dtype=np.int64)
+        for i, words in enumerate(self.words):
+            size = WINDOW_WORDS[0 if is_short[i] else 1]
+            broken = size * (len(words) - self.least[i]) + (size - 1) * self.band[i]
+            self.needed[i] = max(1, len(words) - size + 1 - broken)
+
+    def find(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, list[Span]]]:
+        """The notices of each text that has any; text ``i`` has the words ``first[i]:first[i + 1]``."""
+        spans: dict[int, list[Span]] = {}
+        for prints in self.prints:
+            at, template, place = prints.hits(hashes)
+            owner = np.searchsorted(first, at, side="right") - 1
+            inside = at + prints.size <= first[owner + 1]
+            at, template, place, owner = at[inside], template[inside], place[inside], owner[inside]
+            shift = at - first[owner] - place
+            order = np.lexsort((shift, template, owner))
+            owner, template, shift = owner[order], template[order], shift[order]
+            starts = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(template, prepend=-1))
+            stops = np.append(starts[1:], len(owner))
+            for a in np.flatnonzero(stops - starts >= self.needed[template[starts]]).tolist():
+                i, number = int(owner[starts[a]]), int(template[starts[a]])
+                own = hashes[first[i] : first[i + 1]]
+                spans.setdefault(i, []).extend(self._aligned(number, own, shift[starts[a] : stops[a]]))
+        for i, found in sorted(spans.items()):
+            # Of notices that overlap, the one with most matched words stays.
+            kept: list[Span] = []
+            for span in sorted(found, key=lambda s: (-s.matched, -s.coverage, s.first_word, s.template)):
+                if all(span.end_word <= k.first_word or span.first_word >= k.end_word for k in kept):
+                    kept.append(span)
+            yield i, sorted(kept, key=lambda s: s.first_word)
+
+    def _aligned(self, number: int, text: np.ndarray, shifts: np.ndarray) -> Iterator[Span]:
+        """Places of one template in ``text``, from the sorted ``shifts`` of the windows they share."""
+        template, band = self.words[number], self.band[number]
+        near = np.searchsorted(shifts, shifts + band + band // 2, side="right") - np.arange(len(shifts))
+        done = None
+        for shift in np.unique(shifts[near >= self.needed[number]]).tolist():
+            if done is not None and shift <= done:
+                continue
+            done = shift + band
+            low = max(0, shift - band)
+            part = text[low : max(low, shift + len(template) + 2 * band)]
+            matched, first, end = align(template, part, shift - low + band // 2, band)
+            if matched >= self.least[number] and all(
+                (window_hashes(part[first:end], len(phrase)) == window_hashes(phrase, len(phrase))).any()
+                for phrase in self.telling[number]
+            ):
+                yield Span(self.names[number], low + first, low + end, matched, matched / len(template))
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Mapping[str, str] = NOTICES, min_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Mapping[str, str] = NOTICES,
+    min_coverage: float = 0.8,
+    telling: Mapping[str, Sequence[str]] = TELLING,
 ) -> DataFrame:
     """Licence notices in every text of ``docs``.
 
     Returns one row per notice: ``doc_id, template, first_word, end_word, matched,
     coverage``.  Words are runs of non-space characters with A-Z lower-cased, counted
     from 0; ``end_word`` is exclusive.  ``coverage`` is the share of the template's words
-    found in order, ``min_coverage`` at least.
+    found in order, ``min_coverage`` at least; signs around words do not count.  A notice
+    also holds every phrase that ``telling`` lists for its template.
 
     Null, empty and clean texts give no row.  Rows that repeat a ``doc_id`` are scanned
     each; rows without one are reported with a null id.
     """
-    index = TemplateIndex(templates, min_coverage)
+    index = TemplateIndex(templates, min_coverage, telling)
     names = ["doc_id", "template", "first_word", "end_word", "matched", "coverage"]
     schema = pa.schema(
         list(zip(names, [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()], strict=True))
@@ -136,14 +210,13 @@ def scan_licenses(
             rows = []
             for low, high in row_slices(offsets):
                 words = words_of(data, offsets[low : high + 1], fold_case=True)
-                windows = window_hashes(words.hash, WINDOW_WORDS)
-                hits = np.flatnonzero(np.isin(windows, index.known))
-                owner = np.searchsorted(words.first, hits, side="right") - 1
-                for i in np.unique(owner).tolist():
-                    first, stop = words.first[i], words.first[i + 1]
-                    own = hits[(owner == i) & (hits + WINDOW_WORDS <= stop)]
-                    found = index.find(words.hash[first:stop], windows[first:stop], own - first)
-                    rows += [(batch.column(0)[low + i].as_py(), *span) for span in found]
+                hashes, number = bare_words(words)
+                first = np.searchsorted(number, words.first)
+                for i, spans in index.find(hashes, first):
+                    doc_id, own = batch.column(0)[low + i].as_py(), number[first[i] : first[i + 1]] - words.first[i]
+                    for span in spans:
+                        start, end = int(own[span.first_word]), int(own[span.end_word - 1]) + 1
+                        rows.append((doc_id, span.template, start, end, span.matched, span.coverage))
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             arrays = [pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)

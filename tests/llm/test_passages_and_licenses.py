@@ -1,6 +1,7 @@
 """Repeated passages and licence notices against plain loops over made-up texts."""
 
 import random
+import textwrap
 from collections import defaultdict
 
 from plotline.llm.license_scan import scan_licenses
@@ -57,3 +58,21 @@ def test_notices_are_found_in_place(spark):
         assert (found[i]["first_word"], found[i]["end_word"]) == (30, 30 + len(text.split()))
     assert found[100]["template"] == "MIT" and 0.95 < found[100]["coverage"] < 1
     assert found[100]["first_word"] == 5 and found[100]["end_word"] == 5 + len(changed)
+
+
+def test_versions_and_changed_notices_are_told_apart(spark):
+    gpl_2 = NOTICES["GPL-2.0-or-later"]
+    texts = {
+        "BSD-2-Clause": NOTICES["BSD-2-Clause"],
+        "BSD-3-Clause": NOTICES["BSD-3-Clause"],
+        "GPL-2.0-or-later": "\n".join(f" * {line}" for line in textwrap.wrap(gpl_2, 70)),
+        "GPL-2.0-short": "It is licensed under the GNU General Public License, version 2",
+        "AGPL-3.0-or-later": NOTICES["AGPL-3.0-or-later"],
+        "MIT-short": "Released under an MIT License.",
+        "CC-BY-NC-4.0-short": "Licenced under CC BY-NC 4.0!",
+        "GPL-2.0-text": NOTICES["GPL-2.0-text"].replace("Franklin Street", "Temple Place"),
+        None: "Released under the Foo License. Licensed under CC BY-NC 9.0.",
+    }
+    docs = spark.createDataFrame([(i, t, 1, 1) for i, t in enumerate(texts.values())], SCHEMA)
+    found = [(r["doc_id"], r["template"]) for r in scan_licenses(docs).collect()]
+    assert sorted(found) == [(i, name) for i, name in enumerate(texts) if name]
