@@ -91,9 +91,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns one row per passage of each document: ``doc_id, first_word, n_words,
     first_doc_id, n_docs``.  ``first_word`` counts words from 0; ``first_doc_id`` is the
-    smallest document that holds the start of the passage, and ``n_docs`` the most
-    documents that share one stretch of it.  A document may keep the passage if it is
-    ``first_doc_id``.  Words are runs of non-space characters with A-Z lower-cased.
+    smallest document that holds each stretch of ``min_words`` words in the passage, and
+    ``n_docs`` the most documents that share one of them.  Where that document changes, a
+    new passage begins, so passages of a document can overlap.  To keep one copy of
+    everything, a document drops the words that lie in its passages, except those in
+    passages of which it is the ``first_doc_id``.  Words are runs of non-space characters
+    with A-Z lower-cased.
 
     Repetition within one document does not count.  Null, empty and short texts have no
     passages.  Rows without ``doc_id`` are left out; rows that repeat one are one document.
@@ -126,8 +129,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             rows = []
             for doc_id, hits in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 word, first, n_docs = (hits.values.field(i).to_numpy() for i in range(3))
-                # Stretches that touch or overlap are one passage.
-                starts = np.flatnonzero(np.diff(word, prepend=word[0] - min_words - 1) > min_words)
+                # Stretches that touch or overlap are one passage if the same document holds them first.
+                apart = np.diff(word, prepend=word[0] - min_words - 1) > min_words
+                starts = np.flatnonzero(apart | (np.diff(first, prepend=first[0]) != 0))
                 for a, b in zip(starts, np.append(starts[1:], len(word)), strict=True):
                     rows.append((doc_id, word[a], word[b - 1] - word[a] + min_words, first[a], n_docs[a:b].max()))
             columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T

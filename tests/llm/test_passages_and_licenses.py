@@ -41,6 +41,25 @@ def test_passages_equal_all_stretches(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_each_stretch_survives_in_its_first_document(spark):
+    x, p, q = ([f"{name}{i}" for i in range(70)] for name in "xpq")
+    texts = {1: p, 5: x + p, 9: x + p, 12: q + p, 15: q + p + x, 20: p + x, 21: p + x}
+    docs = spark.createDataFrame([(i, " ".join(t), 1, 1) for i, t in texts.items()], SCHEMA)
+    own, other = defaultdict(set), defaultdict(set)
+    for r in repeated_passages(docs).collect():
+        words = range(r["first_word"], r["first_word"] + r["n_words"])
+        (own if r["first_doc_id"] == r["doc_id"] else other)[r["doc_id"]].update(words)
+    runs = lambda t: {tuple(t[i : i + 50]): i for i in range(len(t) - 49)}
+    first = {}
+    for doc_id, text in texts.items():
+        for run in runs(text):
+            first.setdefault(run, doc_id)
+    for doc_id, text in texts.items():
+        gone = other[doc_id] - own[doc_id]
+        kept = {run for run, i in runs(text).items() if gone.isdisjoint(range(i, i + 50))}
+        assert kept == {run for run in runs(text) if first[run] == doc_id}
+
+
 def test_notices_are_found_in_place(spark):
     rng = random.Random(2)
     noise = lambda n: " ".join(rng.choices(["data", "model", "this", "file", "the", "software"], k=n))
