@@ -8,6 +8,9 @@ spelled digits become digits.  Each transducer keeps, for every character it
 writes, the span of source characters it came from, so whatever is found is
 reported and masked where it stands in the original text.
 
+"at" and "dot" without brackets are rewritten where the words that they join end in
+the code of a country or a common generic ending; all of an address together.
+
 Every scan is linear in the length of the text.
 """
 
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -96,12 +99,10 @@ class Traced(NamedTuple):
     end: list[int] | range
 
 
-def rewrite(traced: Traced, pattern: re.Pattern[str], write: Callable[[re.Match[str]], str]) -> Traced:
-    """Replace each match of ``pattern``; what is written stands for all characters of the match."""
+def replaced(traced: Traced, edits: Iterable[tuple[int, int, str]]) -> Traced:
+    """Put new text in place of each ``low, high``, in order; it stands for all characters that it replaces."""
     parts, start, end, done = [], [], [], 0
-    for match in pattern.finditer(traced.text):
-        low, high = match.span()
-        new = write(match)
+    for low, high, new in edits:
         parts += [traced.text[done:low], new]
         start += [*traced.start[done:low], *[traced.start[low]] * len(new)]
         end += [*traced.end[done:low], *[traced.end[high - 1]] * len(new)]
@@ -113,6 +114,11 @@ def rewrite(traced: Traced, pattern: re.Pattern[str], write: Callable[[re.Match[
     )
 
 
+def rewrite(traced: Traced, pattern: re.Pattern[str], write: Callable[[re.Match[str]], str]) -> Traced:
+    """Replace each match of ``pattern``; what is written stands for all characters of the match."""
+    return replaced(traced, ((*match.span(), write(match)) for match in pattern.finditer(traced.text)))
+
+
 # Letters of other scripts that look like the ASCII letter below them.
 _LOOK_ALIKES = dict(
     zip(
@@ -141,17 +147,62 @@ def _plain_character(match: re.Match[str]) -> str:
 
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _GAP = r"\s{1,3}"
-# A bare "at" or "dot" is a word like any other unless the names around it end like an address.
-_ENDING = rf"{_GAP}dot{_GAP}(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)\b"
-_AT = re.compile(
-    rf"(?<=[a-z0-9]){_OPEN}(?:at|@){_CLOSE}(?=[a-z0-9])"
-    rf"|(?<=[a-z0-9]){_GAP}at{_GAP}(?=[a-z0-9-]{{1,63}}(?:{_GAP}dot{_GAP}[a-z0-9-]{{1,63}}){{0,4}}?{_ENDING})",
-    re.IGNORECASE,
-)
-_DOT = re.compile(
-    rf"(?<=[a-z0-9])(?:{_OPEN}dot{_CLOSE}|{_GAP}dot{_GAP}(?=[a-z0-9-]{{1,63}}{_ENDING})|(?={_ENDING}){_GAP}dot{_GAP})(?=[a-z0-9])",
-    re.IGNORECASE,
+_NAME = r"[a-z0-9._%+@-]"
+_JOINT = rf"(?:{_OPEN}(?:at|@|dot){_CLOSE}|{_GAP}(?:at|dot){_GAP})(?={_NAME})"
+# Names joined by "at" and "dot".  A chain is taken whole and never given back, so the scan is linear.
+_CHAIN = re.compile(rf"(?<!{_NAME}){_NAME}++(?:{_JOINT}{_NAME}++)++", re.IGNORECASE)
+_JOINTS = re.compile(_JOINT, re.IGNORECASE)
+# A bare "at" or "dot" is a word like any other unless the names around it end like an address:
+# in the code of a country, or in a common generic ending.
+_ENDINGS = frozenset(
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd "
+    "cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge "
+    "gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh "
+    "ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw "
+    "mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb "
+    "sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk "
+    "us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw "
+    "com org net edu gov mil int info biz name pro mobi jobs travel museum aero coop asia cat tel app dev xyz online "
+    "site website shop store tech cloud blog email news agency academy page".split()
 )
+# "Look at the dot in the middle" names no host.
+_NO_HOST = frozenset("a an the this that these those each every any some one my your his her its our their".split())
+
+
+def _spelled_joints(match: re.Match[str]) -> list[tuple[int, int, str]]:
+    """``low, high, sign`` for each "at" and "dot" of a chain that belongs to an address or stands in brackets."""
+    chain, low = match[0], match.start()
+    joints = list(_JOINTS.finditer(chain))
+    edges = [0, *(edge for joint in joints for edge in joint.span()), len(chain)]
+    names = [chain[a:b].lower() for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    signs = ["." if "dot" in joint[0].lower() else "@" for joint in joints]
+    bare = [joint[0].strip().isalpha() for joint in joints]
+    written = [not b for b in bare]
+    done = 0  # joints before this one belong to an earlier address
+    for i in range(len(names)):
+        # The host begins after an "at", or in a name that holds the sign itself.
+        spelled = i > done and signs[i - 1] == "@"
+        if i < done or not (spelled or "@" in names[i]):
+            continue
+        last, at = None, i
+        while at < len(joints) and signs[at] == ".":
+            at += 1
+            if not bare[at - 1] or names[at].partition(".")[0] in _ENDINGS:
+                last = at
+        if last is None or (spelled and bare[i - 1] and bare[i] and names[i] in _NO_HOST):
+            continue
+        first = i - 1 if spelled else i
+        while first > done and signs[first - 1] == ".":
+            first -= 1
+        written[first:last] = [True] * (last - first)
+        done = last
+    return [
+        (low + joint.start(), low + joint.end(), sign)
+        for joint, sign, use in zip(joints, signs, written, strict=True)
+        if use
+    ]
+
+
 _AT_IN_BRACKETS = re.compile(r"[\[({<]\s*(?:at|@)\s*[\])}>]")
 
 # The digits zero to nine in English, German, French and Spanish.
@@ -185,8 +236,7 @@ def normalised(text: str) -> Traced:
         traced = rewrite(traced, _STRANGE, _plain_character)
     lower = traced.text.lower()
     if "dot" in lower or _AT_IN_BRACKETS.search(lower):
-        traced = rewrite(traced, _AT, lambda _: "@")
-        traced = rewrite(traced, _DOT, lambda _: ".")
+        traced = replaced(traced, (edit for chain in _CHAIN.finditer(traced.text) for edit in _spelled_joints(chain)))
     # Looking words up is much faster than searching for them; three in a row are rare.
     if "111" in "".join(map(_IS_DIGIT_WORD.get, lower.replace(",", " ").replace("-", " ").split(), repeat("0"))):
         traced = rewrite(traced, _SPELLED, _digits)

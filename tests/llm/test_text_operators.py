@@ -109,6 +109,11 @@ def test_plain_data_equals_the_patterns():
     [
         ("mail jo.doe (at) example [dot] com now", "email", "jo.doe (at) example [dot] com"),
         ("jo at mail dot example dot org", "email", "jo at mail dot example dot org"),
+        ("write anna at mail dot ch please", "email", "anna at mail dot ch"),
+        ("(anna at cs dot uni dot example dot edu)", "email", "anna at cs dot uni dot example dot edu"),
+        ("ask john dot doe at example dot com at noon", "email", "john dot doe at example dot com"),
+        ("jo@mail dot example dot nl.", "email", "jo@mail dot example dot nl"),
+        ("jo at example [dot] museum", "email", "jo at example [dot] museum"),
         ("été: jo@exаmple.com", "email", "jo@exаmple.com"),
         ("ring plus one four one five five five five zero one two three", "phone", None),
         ("４１１１ １１１１ １１１１ １１１１.", "card", "４１１１ １１１１ １１１１ １１１１"),
@@ -121,6 +126,12 @@ def test_disguised_data_is_found_in_place(text, kind, hidden):
     assert text[start:end] == (hidden or text[5:])
 
 
+def test_spelled_words_without_an_address_stay():
+    for text in ("look at the dot in the middle", "meet at example.com", "a dot b dot c at noon", "x dot com"):
+        assert private_data.private_spans(text) == []
+    assert private_data.private_spans("a dot " * 50_000 + "x" * 50_000 + " at " * 50_000) == []
+
+
 def test_clean_texts_stay_and_reports_add_up(spark):
     rows = [(1, "look at the dot on it, one two"), (2, None), (3, "to a@b.co and +1 (017) 555-7713"), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
