@@ -1,17 +1,16 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, found from sparsely sampled places.
 
-A suffix array of all texts would hold one entry for each word.  Here only the
-suffixes at *minimisers* are kept: in every run of ``GAP`` consecutive short word
+Comparing every run of words would take one entry for each word.  Here only the places
+at *minimisers* are compared first: in every run of ``GAP`` consecutive short word
 windows, the one with the smallest hash.  The choice depends on the words alone, so
 two copies of a passage keep the same places, and a passage of ``min_words`` words
 always holds at least one.
 
-Kept suffixes are sorted by their words and compared with their neighbours.  Suffixes
-that start alike form a run of neighbours; one stands for the whole run, so a passage
-in a third of all documents costs no more than its own rows.  Matches are then
-extended to the left and right: every stretch of ``min_words`` words around the kept
-places is looked up among all others, which gives exactly the words that lie in a
-repeated passage.
+Places whose first words have equal hashes in two documents are candidates.  Every
+stretch of ``min_words`` words around a candidate is then looked up by its hash among
+all others, which gives exactly the words that lie in a repeated passage.  Grouping by
+hash needs no global order, and a passage in a third of all documents costs no more
+than its own rows.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from plotline.llm.text_hash import raw_texts, row_slices, window_hashes, words_o
 from plotline.session import stage
 from plotline.sources.tables import read_table
 
-#: Words of a suffix that are compared first.
+#: Words at a sampled place that are compared first.
 PREFIX_WORDS = 12
 
 
@@ -39,8 +38,8 @@ def minimisers(windows: np.ndarray, gap: int) -> np.ndarray:
     return np.unique(np.argmin(runs, axis=1) + np.arange(len(runs)))
 
 
-def _kept_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, prefix``: a hash of the first words of each kept suffix, once per document."""
+def _sampled_places(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, prefix``: a hash of the first words at each sampled place, once per document."""
     gap = min_words - PREFIX_WORDS + 1
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +101,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     passages.  Rows without ``doc_id`` are left out; rows that repeat one are one document.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    suffixes = stage(_kept_suffixes(texts, min_words), "passage-suffixes")
+    sampled = stage(_sampled_places(texts, min_words), "passage-sampled")
     shared = stage(
-        suffixes.groupBy("prefix")
+        sampled.groupBy("prefix")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("low != high")
         .select("prefix"),
         "passage-prefixes",
     )
     places = stage(
-        suffixes.join(shared, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("shared")),
+        sampled.join(shared, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("shared")),
         "passage-places",
     )
     marked = texts.join(places.hint("merge"), "doc_id").select("doc_id", "text", "shared")
