@@ -39,14 +39,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; of rows that repeat its id, one stays."""
-    gone = stage(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-gone")
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = stage(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null"), "repeated-ids")
+    """Keep one text of each group of near duplicates; different texts that share a ``doc_id`` stay."""
+    text_key = F.xxhash64("doc_id", "text")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id")
+    repeated = repeated.agg(F.count("*").alias("n"), F.min(text_key).alias("_first")).where("n > 1").drop("n")
+    repeated = stage(repeated, "repeated-ids")
+    own_id = F.col("doc_id").cast("bigint")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+        keyed = docs.withColumns({"_key": own_id, "_first": F.lit(None).cast("bigint")})
+    else:
+        # One text of each id is known by the id, the others by their hash.
+        key = F.when(F.col("_first") != text_key, text_key).otherwise(own_id)
+        keyed = stage(docs.join(repeated, "doc_id", "left").withColumn("_key", key), "keyed-documents")
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    gone = stage(groups.where("not kept").select(F.col("doc_id").alias("_key")).distinct(), "near-gone")
+    kept = keyed.join(gone, "_key", "left_anti")
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
+    once = kept.where("_first is not null").dropDuplicates(["_key"])
+    return kept.where("_first is null").select(docs.columns).union(once.select(docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from plotline.llm.components import component_ids
 from plotline.llm.near_duplicates import near_duplicates
+from plotline.llm.stages import keep_one_of_each_group
 
 SCHEMA = "doc_id bigint, text string, hub string, component_id int, key string"
 
@@ -77,3 +78,12 @@ def test_components_of_a_long_chain(spark):
     found = component_ids(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert {tuple(r) for r in found} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
     assert len(found) == 43
+
+
+def test_different_texts_of_one_id_stay(spark):
+    """Made-up texts: id 2 has three rows, one of them a copy of document 1 and two with the same other text."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (2, text("b")), (3, text("c")), (3, text("d")), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted([*map(text, "abcd"), "x"])
