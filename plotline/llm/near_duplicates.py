@@ -9,17 +9,9 @@ each of its tables.  Here two collections of only ``m`` codes (of three MinHash
 values each) are computed, and every pair of a left and a right code is the key
 of one table.  That gives ``m * m`` tables for the price of ``2 * m`` codes.
 
-*Large groups.*  Comparing all members of a table entry with each other grows
-with the square of the group.  A large entry is instead compared with one member,
-the hub: the one that met most others.  Let ``a`` be a member that is not linked
-to hub ``h``.  If ``a`` is linked to a member ``c`` that is not smaller than ``h``,
-it shares more with ``c`` than with ``h``, so both have a shingle that ``h`` lacks.
-Members are therefore dealt out again by the shingles that their hub lacks.  Only
-where ``a`` lies almost within ``h`` can a smaller ``c`` share nothing else with it;
-such members and the smaller ones are dealt into one more entry without ``h``.
-This goes on until no entry is left.  The size up to which an entry's pairs are all
-compared doubles each time, so few rounds are needed.  No link between two documents that met in a
-table is lost unless both are in one group already, and large groups are never paired in full.
+*Verification.*  Documents that share a table entry are compared by their full
+shingle sets.  ``similar_sets`` does so without listing all pairs of an entry, which
+would grow with the square of a group of near copies.
 """
 
 from __future__ import annotations
@@ -33,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.llm.components import component_ids
+from plotline.llm.similar_sets import entries_met, set_links
 from plotline.llm.text_hash import mixed, raw_texts, row_slices, window_hashes, words_of
 from plotline.session import stage
 from plotline.sources.tables import read_table
 
 CODE_VALUES = 3
-SMALL_ENTRY = 12
 _BLOCK = 4096
 
 
@@ -113,94 +105,20 @@ def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _long_lists(list(_shingle_sets(batch.column(1), shingle_words)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "elements"])
 
-    return docs.mapInArrow(full, "doc_id bigint, shingles array<bigint>")
-
-
-def _shared(entries: DataFrame) -> DataFrame:
-    """The table entries that hold two documents or more, with their number of ``members``."""
-    sizes = entries.groupBy("key").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("members")
-    )
-    # Written first, so that the join reads two plain shuffles and can split a large entry.
-    sizes = stage(sizes.where("low != high").select("key", "members"), "near-entries")
-    return stage(entries.join(sizes, "key"), "near-met")
-
-
-def _pairs_to_test(met: DataFrame, threshold_pct: int, small: int) -> DataFrame:
-    """Pairs ``hub, doc_id, weight, settled`` from entries ``key, doc_id, n_shingles, weight, members``.
-
-    Small entries give all their pairs whose sizes allow a link; nothing is open after
-    those are tested, so they are settled.  Larger entries pair each member with the hub.
-    """
-    listed = (
-        met.where(F.col("members") <= small)
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_set(F.struct("n_shingles", "doc_id"))).alias("m"))
-        .select("m")
-        .distinct()
-        .select("m", F.explode("m").alias("x"))
-        .select("x", F.explode("m").alias("y"))
-        .where((F.col("x") < F.col("y")) & (100 * F.col("x.n_shingles") >= threshold_pct * F.col("y.n_shingles")))
-        .select(F.col("x.doc_id").alias("hub"), F.col("y.doc_id").alias("doc_id"), F.lit(0).alias("weight"))
-    )
-    large = met.where(F.col("members") > small)
-    hubs = large.groupBy("key").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
-    starred = large.join(stage(hubs, "near-hubs"), "key").where("hub != doc_id").select("hub", "doc_id", "weight")
-    pairs = listed.withColumn("settled", F.lit(True)).union(starred.withColumn("settled", F.lit(False)))
-    return pairs.groupBy("hub", "doc_id").agg(F.max("weight").alias("weight"), F.min("settled").alias("settled"))
+    return docs.mapInArrow(full, "doc_id bigint, elements array<bigint>")
 
 
 def _links(docs: DataFrame, sketches: DataFrame, shingle_words: int, threshold_pct: int) -> DataFrame:
     """Edges ``a, b`` that connect the same documents as all links between documents that met in a table."""
     key = "xxhash64(l, r, i * size(left_codes) + j)"
     keys = F.expr(f"flatten(transform(left_codes, (l, i) -> transform(right_codes, (r, j) -> {key})))")
-    met = _shared(sketches.select("doc_id", "n_shingles", F.explode(keys).alias("key")))
-    weights = met.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-    pairs = stage(_pairs_to_test(met.join(weights, "doc_id"), threshold_pct, SMALL_ENTRY), "near-pairs")
-    ids = stage(pairs.select("doc_id").union(pairs.select("hub")).distinct(), "near-ids")
+    met = entries_met(sketches.select("doc_id", F.explode(keys).alias("key")))
+    ids = stage(met.select("doc_id").distinct(), "near-ids")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sets = stage(_full_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), shingle_words), "near-sets")
-    hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    own, hub_size = F.size("shingles"), F.size("hub_shingles")
-    shared = own - F.size("beyond")
-    linked = 100 * shared >= threshold_pct * (own + hub_size - shared)
-    # Of what its hub lacks, a member needs only the smallest few shingles: it shares at least
-    # threshold_pct per cent of its own set with any document that it is linked to.
-    spare = own - F.ceil(own * threshold_pct / 100).cast("int") + 1
-    edges, small = None, SMALL_ENTRY
-    while edges is None or not pairs.isEmpty():
-        tested = stage(
-            pairs.join(sets, "doc_id")
-            .join(hub_sets, "hub")
-            .withColumn("beyond", F.array_except("shingles", "hub_shingles"))
-            .select(
-                "hub",
-                "doc_id",
-                "weight",
-                "settled",
-                own.cast("bigint").alias("n_shingles"),
-                F.when(~F.col("settled"), F.slice(F.array_sort("beyond"), F.lit(1), spare)).alias("beyond"),
-                linked.alias("linked"),
-                (~linked & (100 * shared >= threshold_pct * own)).alias("within"),
-                (own < hub_size).alias("smaller"),
-            ),
-            "near-tested",
-        )
-        found = tested.where("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-        edges = found if edges is None else edges.union(found)
-        open_groups = tested.where("not settled").groupBy("hub")
-        open_groups = open_groups.agg(F.min("linked").alias("done"), F.max("within").alias("any_within"))
-        again = tested.where("not settled").join(stage(open_groups.where("not done"), "near-open"), "hub")
-        rest = F.expr("if(any_within and (within or smaller), array(0L), array())").cast("array<bigint>")
-        dealt = again.select(
-            "doc_id", "n_shingles", "weight", "hub", F.explode(F.concat("beyond", rest)).alias("shingle")
-        )
-        met = _shared(dealt.select("doc_id", "n_shingles", "weight", F.xxhash64("hub", "shingle").alias("key")))
-        small *= 2
-        pairs = stage(_pairs_to_test(met, threshold_pct, small), "near-pairs")
-    return edges
+    sets = _full_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), shingle_words)
+    return set_links(met, stage(sets.dropDuplicates(["doc_id"]), "near-sets"), threshold_pct)
 
 
 def near_duplicates(

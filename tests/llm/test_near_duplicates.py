@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import Row
 
+from plotline.llm import similar_sets
 from plotline.llm.components import component_ids
 from plotline.llm.near_duplicates import near_duplicates
 from plotline.llm.stages import keep_one_of_each_group
@@ -64,6 +65,27 @@ def test_groups_equal_all_pairs_comparison(spark):
         assert found == brute_force(rows, words, pct)
 
 
+def test_a_group_with_few_links_is_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up texts that differ from one missing original in two of 100 words, so few of them are linked."""
+    tested = []
+    compare = similar_sets._tested
+
+    def counted(members, threshold_pct):
+        tested.append(members.count())
+        return compare(members, threshold_pct)
+
+    monkeypatch.setattr(similar_sets, "_tested", counted)
+    rng, rows = random.Random(3), []
+    for i in range(400):
+        copy = [f"w{i}" for i in range(100)]
+        for at in rng.sample(range(100), 2):
+            copy[at] = f"v{rng.randrange(20)}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85)
+    assert {tuple(r) for r in found.collect()} == brute_force(rows, 3, 85)
+    assert sum(tested) < 400 * 399 / 2 / 10
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, None)]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
