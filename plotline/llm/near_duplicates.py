@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotline.llm.components import component_ids
-from plotline.llm.similar_sets import entries_met, set_links
+from plotline.llm.similar_sets import copied_sets, entries_met, first_copies, grouped_documents, set_links
 from plotline.llm.text_hash import mixed, raw_texts, row_slices, window_hashes, words_of
 from plotline.session import stage
 from plotline.sources.tables import read_table
@@ -40,7 +39,7 @@ def codes_needed(threshold_pct: int, miss: float) -> int:
     return math.ceil(math.log(miss / 2) / math.log(1 - same))
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
     data, offsets = raw_texts(texts)
     for low, high in row_slices(offsets):
@@ -56,7 +55,13 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
                 yield window_hashes(words.hash[first:stop], stop - first) if stop > first else words.hash[:0]
 
 
-def _long_lists(rows: list[np.ndarray]) -> pa.Array:
+def set_key(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """128 bits that are equal for equal sets."""
+    return shingles.sum(dtype=np.uint64), mixed(shingles).sum(dtype=np.uint64)
+
+
+def long_lists(rows: list[np.ndarray]) -> pa.Array:
+    """An Arrow column with one list of 64-bit hashes for each array."""
     ends = np.cumsum([0, *map(len, rows)])
     values = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
@@ -72,13 +77,13 @@ def sketch_documents(docs: DataFrame, shingle_words: int, codes: int) -> DataFra
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, left, right = [], [], [], []
-            for shingles in _shingle_sets(batch.column(1), shingle_words):
+            for shingles in shingle_sets(batch.column(1), shingle_words):
                 least = np.full(values, np.iinfo(np.uint64).max, dtype=np.uint64)
                 for at in range(0, len(shingles), _BLOCK):
                     np.minimum(least, (shingles[at : at + _BLOCK] * factors + shifts).min(axis=1), out=least)
                 code = window_hashes(mixed(least), CODE_VALUES)[::CODE_VALUES]
                 sizes.append(len(shingles))
-                keys.append((shingles.sum(dtype=np.uint64), mixed(shingles).sum(dtype=np.uint64)))
+                keys.append(set_key(shingles))
                 left.append(code[:codes])
                 right.append(code[codes:])
             key = np.array(keys, dtype=np.uint64).reshape(-1, 2).view(np.int64)
@@ -88,8 +93,8 @@ def sketch_documents(docs: DataFrame, shingle_words: int, codes: int) -> DataFra
                     pa.array(sizes, pa.int64()),
                     pa.array(key[:, 0]),
                     pa.array(key[:, 1]),
-                    _long_lists(left),
-                    _long_lists(right),
+                    long_lists(left),
+                    long_lists(right),
                 ],
                 ["doc_id", "n_shingles", "set_a", "set_b", "left_codes", "right_codes"],
             )
@@ -101,10 +106,12 @@ def sketch_documents(docs: DataFrame, shingle_words: int, codes: int) -> DataFra
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sketch, schema)
 
 
-def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, elements``: the sorted shingle hashes of each row of ``doc_id, text``."""
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _long_lists(list(_shingle_sets(batch.column(1), shingle_words)))
+            sets = long_lists(list(shingle_sets(batch.column(1), shingle_words)))
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "elements"])
 
     return docs.mapInArrow(full, "doc_id bigint, elements array<bigint>")
@@ -117,7 +124,7 @@ def _links(docs: DataFrame, sketches: DataFrame, shingle_words: int, threshold_p
     met = entries_met(sketches.select("doc_id", F.explode(keys).alias("key")))
     ids = stage(met.select("doc_id").distinct(), "near-ids")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sets = _full_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), shingle_words)
+    sets = full_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), shingle_words)
     return set_links(met, stage(sets.dropDuplicates(["doc_id"]), "near-sets"), threshold_pct)
 
 
@@ -142,27 +149,10 @@ def near_duplicates(
     """
     codes = codes_needed(threshold_pct, miss)
     sketches = stage(sketch_documents(docs, shingle_words, codes), "near-sketches")
-    filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    # Equal sets are one document from here on: the one with the smallest id.
-    copies = stage(
-        filled.groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id != last_id")
-        .select("set_a", "set_b", "first_id"),
-        "near-copies",
-    )
-    firsts = filled.join(copies, ["set_a", "set_b"], "left").where("first_id is null or first_id = doc_id")
-    edges = _links(docs, firsts, shingle_words, threshold_pct)
-    known = sketches.join(copies, ["set_a", "set_b"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_id")).alias("first_id")
-    )
-    known = known.withColumn("first_id", F.coalesce("first_id", "doc_id"))
-    groups = component_ids(edges).select(F.col("node").alias("first_id"), "component")
-    grouped = known.join(groups, "first_id", "left").withColumn("component_id", F.coalesce("component", "first_id"))
-    grouped = grouped.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
-    return grouped.select(
-        "doc_id", "n_shingles", "component_id", F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")
-    )
+    copies = copied_sets(sketches)
+    edges = _links(docs, first_copies(sketches, copies), shingle_words, threshold_pct)
+    grouped = grouped_documents(sketches, copies, edges)
+    return grouped.withColumn("kept", F.coalesce(F.expr("doc_id = component_id"), F.lit(True)))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

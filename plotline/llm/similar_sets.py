@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotline.llm.components import component_ids
 from plotline.session import stage
 
 
@@ -33,6 +34,33 @@ def _apart(a: Column | str, b: Column | str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
 
+def copied_sets(sketches: DataFrame) -> DataFrame:
+    """``set_a, set_b, first_id``: the sets that several documents have, and the smallest of their ids.
+
+    ``sketches`` has ``doc_id, n_shingles`` and a 128-bit key of the set, ``set_a, set_b``.
+    """
+    filled = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
+    copies = filled.agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return stage(copies.where("first_id != last_id").drop("last_id"), "near-copies")
+
+
+def first_copies(sketches: DataFrame, copies: DataFrame) -> DataFrame:
+    """One document for each distinct set that is not empty: the one with the smallest id."""
+    filled = sketches.where("n_shingles > 0 and doc_id is not null")
+    return filled.join(copies, ["set_a", "set_b"], "left").where("first_id is null or first_id = doc_id")
+
+
+def grouped_documents(sketches: DataFrame, copies: DataFrame, edges: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document, from edges between first copies."""
+    known = sketches.join(copies, ["set_a", "set_b"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_id")).alias("first_id")
+    )
+    known = known.withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    groups = component_ids(edges).select(F.col("node").alias("first_id"), "component")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id"))
+    return known.join(groups, "first_id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
 def entries_met(entries: DataFrame) -> DataFrame:
     """Rows ``key, doc_id`` of the entries that hold two documents or more, with their number of ``members``."""
     sizes = entries.groupBy("key").agg(
