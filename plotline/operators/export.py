@@ -10,7 +10,7 @@ shuffle and a hit with many rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotline.functions import json_types as J
@@ -18,6 +18,7 @@ from plotline.functions.text import release_year
 from plotline.operators import movies as M
 
 HIT_COLUMNS = ["hit_id", "index_name", "version", "exported_at", "body"]
+MERGED_FIELDS = ["title", "overview", "release_date", "runtime", "vote_count"]
 
 
 def newest_rows(rows: DataFrame, carry: list[str]) -> DataFrame:
@@ -124,3 +125,28 @@ def movie_field_profile(decoded: DataFrame) -> DataFrame:
         *[F.count_if(F.col("s.state") == s).alias(f"n_{s}") for s in ("ok", "null", "missing", "mistyped")]
     )
     return counts.select("field", "n_ok", "n_null", "n_missing", "n_mistyped")
+
+
+def merge_duplicate_movies(decoded: DataFrame) -> DataFrame:
+    """One record per film where several hits hold the same catalogue number.
+
+    A film's hits count newest first, ties by ``hit_id``.  Each field takes the first value
+    that is not null in that order, ``genres`` the first list that is not empty; empty text is a
+    value.  Hits without a catalogue number are films of their own, and hits whose body
+    is not a JSON object are left out.  ``hit_ids`` lists all hits of the film.
+    """
+    films = decoded.where(F.col("status") != M.STATUS_UNPARSEABLE).select("hit_id", "version", "movie.*")
+    order = F.struct(F.negative("version"), "hit_id")
+
+    def first(name: str, usable: Column) -> Column:
+        return F.min_by(name, F.when(usable, order)).alias(name)
+
+    alone = F.when(F.col("id").isNull(), F.col("hit_id"))
+    merged = films.groupBy("id", alone.alias("alone")).agg(
+        F.min_by("hit_id", order).alias("hit_id"),
+        F.array_sort(F.collect_list("hit_id")).alias("hit_ids"),
+        *[first(name, F.col(name).isNotNull()) for name in MERGED_FIELDS],
+        first("genres", F.size("genres") > 0),
+    )
+    genres = F.coalesce("genres", F.array().cast("array<string>")).alias("genres")
+    return merged.select("hit_id", "id", "hit_ids", *MERGED_FIELDS, genres)

@@ -15,6 +15,7 @@ from plotline.functions.text import release_year
 from plotline.operators import text, topics, vectors, vocabulary
 from plotline.operators.cooccurrence import term_pairs
 from plotline.operators.numbering import dense_index
+from plotline.operators.pairing import best_pairing
 from plotline.operators.text import distinct_terms
 from plotline.plans import inputs
 from plotline.plans.change_jobs import films_after
@@ -338,6 +339,33 @@ def retrain_topics_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(report_rows(spark, path), "retrained_topic_report")
 
 
+def match_topics(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every pair of an old and a new topic with their shared labels, and the best one-to-one pairing.
+
+    Both reports have ``topic_id, rank, label``, for the same number of topics.  ``is_match`` marks the
+    pairing whose shared labels add up to the greatest sum.  Only the counts of the pairs, one
+    for each pair of topics, come to the driver.
+    """
+
+    def lists(report: DataFrame, topic: str, terms: str) -> DataFrame:
+        ranked = report.groupBy(F.col("topic_id").alias(topic)).agg(F.array_sort(F.collect_list(F.struct("rank", "label"))).alias("r"))
+        return ranked.select(topic, F.col("r.label").alias(terms))
+
+    pairs = lists(old, "topic_id", "terms").crossJoin(F.broadcast(lists(new, "new_topic_id", "new_terms")))
+    pairs = write_table(pairs.withColumn("n_shared", F.size(F.array_intersect("terms", "new_terms"))), "topic_pairs")
+    shared = {(r["topic_id"], r["new_topic_id"]): r["n_shared"] for r in pairs.collect()}
+    olds, news = sorted({a for a, _ in shared}), sorted({b for _, b in shared})
+    chosen = best_pairing([[shared[a, b] for b in news] for a in olds])
+    matched = F.array(*[F.lit(f"{a} {news[j]}") for a, j in zip(olds, chosen, strict=True)])
+    return pairs.withColumn("is_match", F.array_contains(matched, F.concat_ws(" ", "topic_id", "new_topic_id")))
+
+
+def match_retrained_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Which topic of the model retrained after the change feed continues which topic of the saved one."""
+    old = write_table(report_rows(spark, saved_catalogue_model(spark, folder)), "topic_report")
+    return match_topics(old, retrain_topics_after_changes(spark, folder))
+
+
 def _standin(spark: SparkSession, folder: str):
     bags = inputs.bags(spark, folder)
     vocab = inputs.build_vocabulary(spark, folder, bag_df=bags)
