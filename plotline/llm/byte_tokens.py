@@ -4,7 +4,8 @@ The rank file and the split pattern define the encoding; ``tiktoken`` applies
 them.  Long texts are cut first, so that no call holds a worker for long or builds
 one huge list of ids.  A cut is safe before a single space between two visible
 characters: the split pattern starts a new match there in any case, and no token
-reaches over a match.
+reaches over a match.  A long run of white space is one match of the pattern, but for the
+last character where a word follows; it is encoded as such without the pattern.
 
 Ids are stored as little-endian 32-bit numbers.  Decoding joins the bytes of the
 tokens, which gives back the text's own bytes.
@@ -31,7 +32,9 @@ from plotline.sources.tables import read_table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 100_000
-_SAFE_CUT = re.compile("(?<=[!-~À-ɏ])(?= [!-~À-ɏ])")
+_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+# White space as the split pattern knows it.  A run of a million overflows the pattern's stack.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def ranks_of_lines(lines: bytes) -> dict[bytes, int]:
@@ -63,9 +66,16 @@ class Ranks:
         self.encoding = tiktoken.Encoding(
             "local-ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str, part_chars: int = PART_CHARS) -> np.ndarray:
-        parts = [self.encoding.encode_ordinary(part) for part in safe_parts(text, part_chars)]
+        parts, start = [], 0
+        for space in _LONG_SPACE.finditer(text) if len(text) >= 1000 else ():
+            end = space.end() - (space.end() < len(text))
+            parts += map(self.encoding.encode_ordinary, safe_parts(text[start : space.start()], part_chars))
+            parts.append(self.unsplit.encode_ordinary(text[space.start() : end]))
+            start = end
+        parts += map(self.encoding.encode_ordinary, safe_parts(text[start:], part_chars))
         return np.concatenate([np.array(part, dtype="<u4") for part in parts])
 
     def decode(self, ids: np.ndarray) -> bytes:
