@@ -122,8 +122,8 @@ def rewrite(traced: Traced, pattern: re.Pattern[str], write: Callable[[re.Match[
 # Letters of other scripts that look like the ASCII letter below them.
 _LOOK_ALIKES = dict(
     zip(
-        "АВЕКМНОРСТХаеосрхуіјѕԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧο",
-        "ABEKMHOPCTXaeocpxyijsdgABEZHIKMNOPTYXo",
+        "АВЕКМНОРСТХаеосрхуіјѕԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧοһӏкԛԝҮЅІЈУανικρυγıɑօսհ",
+        "ABEKMHOPCTXaeocpxyijsdgABEZHIKMNOPTYXohlkqwYSIJYavikpuyiaouh",
         strict=True,
     )
 )
@@ -165,6 +165,7 @@ _ENDINGS = frozenset(
     "com org net edu gov mil int info biz name pro mobi jobs travel museum aero coop asia cat tel app dev xyz online "
     "site website shop store tech cloud blog email news agency academy page".split()
 )
+_NUMBERS = re.compile(r"[0-9.]+")
 # "Look at the dot in the middle" names no host.
 _NO_HOST = frozenset("a an the this that these those each every any some one my your his her its our their".split())
 
@@ -196,6 +197,15 @@ def _spelled_joints(match: re.Match[str]) -> list[tuple[int, int, str]]:
             first -= 1
         written[first:last] = [True] * (last - first)
         done = last
+    # Four numbers joined by dots, some or all of them spelled, are an IP address.
+    i = 0
+    while i < len(joints):
+        end = i
+        while end < len(joints) and signs[end] == "." and _NUMBERS.fullmatch(names[end]) and _NUMBERS.fullmatch(names[end + 1]):
+            end += 1
+        if len(".".join(names[i : end + 1]).strip(".").split(".")) == 4:
+            written[i:end] = [True] * (end - i)
+        i = max(end, i + 1)
     return [
         (low + joint.start(), low + joint.end(), sign)
         for joint, sign, use in zip(joints, signs, written, strict=True)
@@ -246,20 +256,20 @@ def normalised(text: str) -> Traced:
 def private_spans(text: str) -> list[tuple[int, int, int, bool]]:
     """All personal data of a text: ``start, kind number, end, disguised`` in order.
 
-    Disguised data that overlaps plain data is left out: it is reported already.
+    Disguised data within plain data is left out, for it is reported already.  Where plain
+    data is only a part of it, both are reported.
     """
     plain = plain_spans(text)
     traced = normalised(text)
     found = [(*span, False) for span in plain]
     if traced.text is not text:
-        taken = sorted((start, end) for start, _, end in plain)
         at, reach = 0, 0
         for low, kind, high in plain_spans(traced.text):
             start, end = traced.start[low], traced.end[high - 1]
-            while at < len(taken) and taken[at][0] < end:
-                reach = max(reach, taken[at][1])
+            while at < len(plain) and plain[at][0] <= start:
+                reach = max(reach, plain[at][2])
                 at += 1
-            if reach <= start:
+            if reach < end:
                 found.append((start, kind, end, True))
     return sorted(found)
 

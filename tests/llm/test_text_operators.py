@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plotline.llm import byte_tokens, packing, private_data, quality_ranking, quality_rules, vector_search
@@ -113,6 +114,8 @@ def test_plain_data_equals_the_patterns():
         ("(anna at cs dot uni dot example dot edu)", "email", "anna at cs dot uni dot example dot edu"),
         ("ask john dot doe at example dot com at noon", "email", "john dot doe at example dot com"),
         ("jo@mail dot example dot nl.", "email", "jo@mail dot example dot nl"),
+        ("from 192 dot 168 dot 0 dot 1 today", "ip", "192 dot 168 dot 0 dot 1"),
+        ("from 10.20 [dot] 0 dot 255.", "ip", "10.20 [dot] 0 dot 255"),
         ("jo at example [dot] museum", "email", "jo at example [dot] museum"),
         ("été: jo@exаmple.com", "email", "jo@exаmple.com"),
         ("ring plus one four one five five five five zero one two three", "phone", None),
@@ -126,6 +129,20 @@ def test_disguised_data_is_found_in_place(text, kind, hidden):
     assert text[start:end] == (hidden or text[5:])
 
 
+def test_nothing_of_an_address_is_left_when_one_letter_is_disguised():
+    """The address is made up."""
+    address = "john.hackwood@pixy-vault.com"
+    places = 0
+    for look_alike, letter in private_data._LOOK_ALIKES.items():
+        for at in (i for i, c in enumerate(address) if c == letter):
+            text = f"to {address[:at]}{look_alike}{address[at + 1 :]}, please"
+            assert private_data._mask(pa.array([text])).to_pylist() == ["to [EMAIL], please"]
+            plain = [(*span, False) for span in private_data.plain_spans(text)]
+            assert set(plain) < set(private_data.private_spans(text))
+            places += 1
+    assert places > 40
+
+
 def test_spelled_words_without_an_address_stay():
     for text in ("look at the dot in the middle", "meet at example.com", "a dot b dot c at noon", "x dot com"):
         assert private_data.private_spans(text) == []
@@ -191,6 +208,20 @@ def test_byte_tokens_round_trip():
         assert ours.decode(ids) == text.encode()
 
 
+def test_long_runs_of_any_characters_encode():
+    """Made-up texts with long white space, which the split pattern alone can not take, and without Latin letters."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = byte_tokens.Ranks(byte_tokens.ranks_of_lines(file.read()))
+    for space in (" ", "\n", "\t", " \n\u3000\x85"):
+        for text in (f"a{space * 1500}b", f"{space * 1500} b {space * 1200}", f"б{space * 999}\n!", space * 1000 + "\x1f"):
+            assert ranks.encode(text).tolist() == ranks.encoding.encode_ordinary(text)
+        text = f"end.{space * (2_000_000 // len(space))}Start"
+        assert ranks.decode(ranks.encode(text)) == text.encode()
+    for text in ("Длинный текст без конца, " * 20_000, "نص طويل بلا نهاية " * 20_000, "一段很长的文字。" * 40_000):
+        assert ranks.encode(text, 1000).tolist() == ranks.encoding.encode_ordinary(text)
+    assert len(list(byte_tokens.safe_parts("Длинный текст " * 20_000, 1000))) > 200
+
+
 def test_top_products_equal_all_products(spark):
     rng = np.random.default_rng(10)
     rows = [(i, [float(v) for v in rng.normal(0, 0.2, 20)]) for i in range(300)]
