@@ -26,6 +26,11 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and the row itself in ``whole``, so that no column of it clashes with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     labels = read_table(spark, folder, "labels").where(~is_held_out())
@@ -34,30 +39,31 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that a document with a smaller id holds."""
-    kept = drop_repeated_lines(docs, id_ranges(docs, 4))
-    return _with_text(kept, F.col("text")).select(docs.columns)
+    kept = drop_repeated_lines(_whole_rows(docs), id_ranges(docs, 4)).select("text", "whole")
+    changed = kept.select([F.col("text") if name == "text" else F.col("whole")[name].alias(name) for name in docs.columns])
+    return _with_text(changed, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one text of each group of near duplicates; different texts that share a ``doc_id`` stay."""
     text_key = F.xxhash64("doc_id", "text")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id")
-    repeated = repeated.agg(F.count("*").alias("n"), F.min(text_key).alias("_first")).where("n > 1").drop("n")
+    rows = _whole_rows(docs)
+    repeated = rows.where("doc_id is not null").groupBy("doc_id")
+    repeated = repeated.agg(F.count("*").alias("n"), F.min(text_key).alias("first")).where("n > 1").drop("n")
     repeated = stage(repeated, "repeated-ids")
     own_id = F.col("doc_id").cast("bigint")
     if repeated.isEmpty():
-        keyed = docs.withColumns({"_key": own_id, "_first": F.lit(None).cast("bigint")})
+        keyed = rows.withColumns({"key": own_id, "first": F.lit(None).cast("bigint")})
     else:
         # One text of each id is known by the id, the others by their hash.
-        key = F.when(F.col("_first") != text_key, text_key).otherwise(own_id)
-        keyed = stage(docs.join(repeated, "doc_id", "left").withColumn("_key", key), "keyed-documents")
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    gone = stage(groups.where("not kept").select(F.col("doc_id").alias("_key")).distinct(), "near-gone")
-    kept = keyed.join(gone, "_key", "left_anti")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.where("_first is not null").dropDuplicates(["_key"])
-    return kept.where("_first is null").select(docs.columns).union(once.select(docs.columns))
+        key = F.when(F.col("first") != text_key, text_key).otherwise(own_id)
+        keyed = stage(rows.join(repeated, "doc_id", "left").withColumn("key", key), "keyed-documents")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    gone = stage(groups.where("not kept").select(F.col("doc_id").alias("key")).distinct(), "near-gone")
+    kept = keyed.join(gone, "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.where("first is null").union(kept.where("first is not null").dropDuplicates(["key"]))
+    return kept.select([F.col("whole")[name].alias(name) for name in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
