@@ -32,7 +32,7 @@ from plotline.session import stage
 from plotline.sources.tables import read_table
 
 BITMAP_BYTES = 64
-PAIRED_TILE = 24
+PAIRED_TILE = 12
 _COUNTERS = 1 << 17
 
 
@@ -54,17 +54,24 @@ def _element_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
     return held
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(8 * BITMAP_BYTES, dtype=bool)
+    bits[mixed(shingles) % np.uint64(len(bits))] = True
+    return np.packbits(bits).tobytes()
+
+
 def _tiles(docs: DataFrame, shingle_words: int, threshold_pct: int, held: np.ndarray) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, set_a, set_b`` and the keys of its ``tiles``."""
+    """Per document: ``doc_id, n_shingles, set_a, set_b, bitmap`` and the keys of its ``tiles``."""
     width = math.log(100 / threshold_pct) + 1e-9
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, tiles = [], [], []
+            sizes, keys, maps, tiles = [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 size = len(shingles)
                 sizes.append(size)
                 keys.append(set_key(shingles))
+                maps.append(_bitmap(shingles))
                 # All but this many elements are shared with any linked set.
                 spare = size - -(-threshold_pct * size // 100) + 1 if size else 0
                 rarest = shingles[np.lexsort((shingles, held[shingles % np.uint64(_COUNTERS)]))[:spare]]
@@ -72,30 +79,13 @@ def _tiles(docs: DataFrame, shingle_words: int, threshold_pct: int, held: np.nda
                 tiles.append(np.concatenate([mixed(rarest + band), mixed(rarest + band + np.uint64(1))]))
             key = np.array(keys, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(key[:, 0]), pa.array(key[:, 1])]
-            names = ["doc_id", "n_shingles", "set_a", "set_b", "tiles"]
-            yield pa.RecordBatch.from_arrays([*columns, long_lists(tiles)], names)
+            names = ["doc_id", "n_shingles", "set_a", "set_b", "bitmap", "tiles"]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(maps, pa.binary()), long_lists(tiles)], names)
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tiles array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bitmap binary, tiles array<bigint>"
     return docs.mapInArrow(tile, schema)
 
 
-def _with_bitmaps(sets: DataFrame) -> DataFrame:
-    """Add each set's ``size`` and hashed ``bitmap``."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            ends = lists.offsets.to_numpy()
-            elements = mixed(lists.values.to_numpy().view(np.uint64)) % np.uint64(8 * BITMAP_BYTES)
-            bits = np.zeros((len(lists), 8 * BITMAP_BYTES), dtype=bool)
-            bits[np.repeat(np.arange(len(lists)), np.diff(ends)), elements[ends[0] : ends[-1]]] = True
-            maps = [row.tobytes() for row in np.packbits(bits, axis=1)]
-            arrays = [*batch.columns, pa.array(np.diff(ends), pa.int64()), pa.array(maps, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "elements", "size", "bitmap"])
-
-    return sets.mapInArrow(mark, "doc_id bigint, elements array<bigint>, size bigint, bitmap binary")
-
-
 def _possible_pairs(tiles: DataFrame, threshold_pct: int) -> DataFrame:
     """Pairs ``a, b`` of each tile's ``members`` whose sizes and bitmaps allow a link."""
 
@@ -156,16 +146,19 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold_pct: in
     held = _element_counts(texts, shingle_words)
     sketches = stage(_tiles(texts, shingle_words, threshold_pct, held), "join-tiles")
     copies = copied_sets(sketches)
-    met = entries_met(first_copies(sketches, copies).select("doc_id", F.explode("tiles").alias("key")))
-    ids = stage(met.select("doc_id").distinct(), "join-ids")
-    sets = full_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), shingle_words)
-    sets = stage(_with_bitmaps(sets.dropDuplicates(["doc_id"])), "join-sets")
-    small = met.where(F.col("members") <= PAIRED_TILE).join(sets.drop("elements"), "doc_id").groupBy("key")
-    tiles = small.agg(F.array_sort(F.collect_list(F.struct("doc_id", "size", "bitmap"))).alias("members"))
+    firsts = first_copies(sketches, copies)
+    met = entries_met(firsts.select("doc_id", F.explode("tiles").alias("key")))
+    small = met.where(F.col("members") <= PAIRED_TILE).join(firsts.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    tiles = small.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles", "bitmap"))).alias("members"))
     pairs = stage(_possible_pairs(tiles.select("members").distinct(), threshold_pct), "join-pairs")
-    edges = stage(_linked_pairs(pairs, sets, threshold_pct), "join-links")
     large = stage(met.where(F.col("members") > PAIRED_TILE), "join-large-tiles")
-    edges = edges.union(set_links(large, sets.select("doc_id", "elements"), threshold_pct))
+    # Whole sets are only read for documents that may still be linked.
+    ids = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct()
+    ids = stage(ids.withColumnRenamed("a", "doc_id"), "join-ids")
+    sets = full_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), shingle_words)
+    sets = stage(sets.dropDuplicates(["doc_id"]), "join-sets")
+    edges = stage(_linked_pairs(pairs, sets, threshold_pct), "join-links")
+    edges = edges.union(set_links(large, sets, threshold_pct))
     return grouped_documents(sketches, copies, edges)
 
 
