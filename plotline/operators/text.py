@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plotline.functions import json_types as J
 from plotline.functions import text as T
+from plotline.operators.movies import record_from_body
 
 
 def select_synopses(decoded: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -32,6 +33,21 @@ def select_synopses(decoded: DataFrame, extra: dict[str, Column] | None = None)
     )
 
 
+def newest_synopses(hits: DataFrame) -> DataFrame:
+    """The documents of an export, as ``select_synopses`` gives them, reading nothing else of the films.
+
+    The two fields are taken out of each body before the newest version of a hit is
+    chosen, so that no whole record is sorted or shuffled.
+    """
+    record = F.col("record")
+    overview, movie_id = J.get(record, "$.overview"), J.get(record, "$.id")
+    fields = F.struct(J.typed(movie_id, "int").alias("movie_id"), J.typed(overview, "string").alias("overview"))
+    parsed = hits.select("hit_id", "version", record_from_body(F.col("body")).alias("record"))
+    picked = parsed.select("hit_id", "version", F.when(J.is_object(record), fields).alias("fields"))
+    newest = picked.groupBy("hit_id").agg(F.max_by("fields", "version").alias("fields"))
+    return newest.select("hit_id", "fields.movie_id", "fields.overview").where("overview is not null")
+
+
 def tokenize_documents(docs: DataFrame, text_col: str = "overview", keep: tuple[str, ...] = ()) -> DataFrame:
     """Bags of words: ``hit_id``, ``tokens`` (possibly empty) and ``n_tokens``."""
     return (

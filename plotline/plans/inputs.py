@@ -20,7 +20,7 @@ def decoded_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return text.select_synopses(decoded_hits(spark, folder))
+    return text.newest_synopses(tables.read_movie_hits(spark, folder))
 
 
 def tokenized(spark: SparkSession, folder: str) -> DataFrame:
