@@ -62,7 +62,10 @@ def _sampled_places(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, word, stretch``: each run of ``min_words`` words that holds one of the document's ``shared`` places."""
+    """``doc_id, word, stretch, fresh``: each run of ``min_words`` words that holds one of the document's ``shared`` places.
+
+    ``fresh`` marks the first of equal runs in a text.
+    """
 
     def list_them(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,10 +82,13 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
                     np.add.at(steps, at + 1, -1)
                     runs = window_hashes(hashes, min_words)
                     near = np.flatnonzero(np.cumsum(steps)[: len(runs)] > 0)
-                    columns = [np.full(len(near), ids[low + i]), near.astype(np.int32), runs[near].view(np.int64)]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "word", "stretch"])
+                    fresh = np.zeros(len(near), dtype=bool)
+                    fresh[np.unique(runs[near], return_index=True)[1]] = True
+                    columns = [np.full(len(near), ids[low + i]), near.astype(np.int32), runs[near].view(np.int64), fresh]
+                    names = ["doc_id", "word", "stretch", "fresh"]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
 
-    return docs.mapInArrow(list_them, "doc_id bigint, word int, stretch bigint")
+    return docs.mapInArrow(list_them, "doc_id bigint, word int, stretch bigint, fresh boolean")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -98,7 +104,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     with A-Z lower-cased.
 
     Repetition within one document does not count.  Null, empty and short texts have no
-    passages.  Rows without ``doc_id`` are left out; rows that repeat one are one document.
+    passages.  Rows without ``doc_id`` are left out; rows that repeat one are one
+    document, but count each in ``n_docs``.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sampled = stage(_sampled_places(texts, min_words), "passage-sampled")
@@ -116,7 +123,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marked = texts.join(places.hint("merge"), "doc_id").select("doc_id", "text", "shared")
     stretches = stage(_stretches(marked, min_words), "passage-stretches")
     held = stretches.groupBy("stretch").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n_docs")
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count_if("fresh").alias("n_docs")
     )
     held = stage(held.where("first_doc_id != last").drop("last"), "passage-held")
     found = stretches.join(held, "stretch").groupBy("doc_id").agg(

@@ -95,3 +95,10 @@ def test_versions_and_changed_notices_are_told_apart(spark):
     docs = spark.createDataFrame([(i, t, 1, 1) for i, t in enumerate(texts.values())], SCHEMA)
     found = [(r["doc_id"], r["template"]) for r in scan_licenses(docs).collect()]
     assert sorted(found) == [(i, name) for i, name in enumerate(texts) if name]
+
+
+def test_documents_count_once_however_often_they_repeat_a_stretch(spark):
+    """Made-up texts: two documents repeat one word, a third holds it too seldom."""
+    rows = [(1, "word " * 400), (2, "word " * 400), (3, "word " * 40)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 0, 400, 1, 2), (2, 0, 400, 1, 2)}
