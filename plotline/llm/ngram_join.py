@@ -6,9 +6,10 @@ estimated.  The steps get more exact as they get more costly:
 * *Tiles.*  Two linked sets share one of the rarest few elements of each, and their
   sizes are close.  Each document is therefore put into one tile for each of these
   elements and each of the two size bands it borders on; linked documents meet in a tile.
-* *Bitmaps.*  Each set is hashed into a bitmap of 512 bits.  A bit that only one of
-  two bitmaps has stands for at least one element that the other set lacks, so bit
-  counts bound the overlap from above.  Most pairs of a tile end here.
+* *Bitmaps.*  Each bit of a set's bitmap tells whether an odd number of elements is
+  hashed to it.  Where two bitmaps differ, one set has an element that the other lacks, so
+  bit counts bound the overlap from above.  Short bitmaps of 512 bits end most pairs
+  within a tile; bitmaps that grow with the documents end those of long ones.
 * *Intersection.*  The remaining pairs are compared by their sorted hash arrays.
 
 A tile of many documents, such as a group of near copies, is not compared in pairs but
@@ -54,24 +55,30 @@ def _element_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
     return held
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(8 * BITMAP_BYTES, dtype=bool)
-    bits[mixed(shingles) % np.uint64(len(bits))] = True
-    return np.packbits(bits).tobytes()
+def _bitmap(shingles: np.ndarray, size: int) -> bytes:
+    """``size`` bytes of bits; each tells whether the elements hashed to it are odd in number."""
+    counts = np.bincount((mixed(shingles) % np.uint64(8 * size)).astype(np.int64), minlength=8 * size)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+def _fine_size(n: int) -> int:
+    """Bytes of a bitmap with a bit for every three elements at least, a power of two."""
+    return max(BITMAP_BYTES, 1 << (n // 24).bit_length())
 
 
 def _tiles(docs: DataFrame, shingle_words: int, threshold_pct: int, held: np.ndarray) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, set_a, set_b, bitmap`` and the keys of its ``tiles``."""
+    """Per document: ``doc_id, n_shingles, set_a, set_b``, two bitmaps and the keys of its ``tiles``."""
     width = math.log(100 / threshold_pct) + 1e-9
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, maps, tiles = [], [], [], []
+            sizes, keys, maps, fine, tiles = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 size = len(shingles)
                 sizes.append(size)
                 keys.append(set_key(shingles))
-                maps.append(_bitmap(shingles))
+                maps.append(_bitmap(shingles, BITMAP_BYTES))
+                fine.append(_bitmap(shingles, _fine_size(size)))
                 # All but this many elements are shared with any linked set.
                 spare = size - -(-threshold_pct * size // 100) + 1 if size else 0
                 rarest = shingles[np.lexsort((shingles, held[shingles % np.uint64(_COUNTERS)]))[:spare]]
@@ -79,10 +86,11 @@ def _tiles(docs: DataFrame, shingle_words: int, threshold_pct: int, held: np.nda
                 tiles.append(np.concatenate([mixed(rarest + band), mixed(rarest + band + np.uint64(1))]))
             key = np.array(keys, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(key[:, 0]), pa.array(key[:, 1])]
-            names = ["doc_id", "n_shingles", "set_a", "set_b", "bitmap", "tiles"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(maps, pa.binary()), long_lists(tiles)], names)
+            names = ["doc_id", "n_shingles", "set_a", "set_b", "bitmap", "fine", "tiles"]
+            maps, fine = pa.array(maps, pa.binary()), pa.array(fine, pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, maps, fine, long_lists(tiles)], names)
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bitmap binary, tiles array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bitmap binary, fine binary, tiles array<bigint>"
     return docs.mapInArrow(tile, schema)
 
 
@@ -98,10 +106,10 @@ def _possible_pairs(tiles: DataFrame, threshold_pct: int) -> DataFrame:
             left, right = [], []
             for low, high in zip(lists.offsets[:-1].to_pylist(), lists.offsets[1:].to_pylist(), strict=True):
                 own, size = bits[low:high], sizes[low:high]
-                alone = np.bitwise_count(own[:, None] & ~own[None]).sum(axis=2, dtype=np.int64)
-                most = np.minimum(size[:, None] - alone, size[None] - alone.T)
+                differing = np.bitwise_count(own[:, None] ^ own[None]).sum(axis=2, dtype=np.int64)
                 both = size[:, None] + size[None]
-                a, b = np.nonzero(np.triu(100 * most >= threshold_pct * (both - most), 1))
+                differing = np.maximum(differing, np.abs(size[:, None] - size[None]))
+                a, b = np.nonzero(np.triu(100 * (both - differing) >= threshold_pct * (both + differing), 1))
                 left.append(ids[low:high][a])
                 right.append(ids[low:high][b])
             columns = [pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64()) for x in (left, right)]
@@ -110,6 +118,27 @@ def _possible_pairs(tiles: DataFrame, threshold_pct: int) -> DataFrame:
     return tiles.select("members").mapInArrow(pairs, "a bigint, b bigint").distinct()
 
 
+def _closer_pairs(pairs: DataFrame, documents: DataFrame, threshold_pct: int) -> DataFrame:
+    """The pairs that bitmaps in proportion to the documents' sizes still allow."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for size_x, x, size_y, y in zip(*[column.to_pylist() for column in batch.columns[2:]], strict=True):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                # The first half of a bitmap XOR its second half is the bitmap of half the length.
+                least = min(len(x), len(y))
+                x, y = (np.bitwise_xor.reduce(z.reshape(-1, least), axis=0) for z in (x, y))
+                both, differing = size_x + size_y, int(np.bitwise_count(x ^ y).sum())
+                close.append(100 * (both - differing) >= threshold_pct * (both + differing))
+            yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
+
+    first = documents.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_x"), F.col("fine").alias("x"))
+    second = documents.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_y"), F.col("fine").alias("y"))
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "size_x", "x", "size_y", "y")
+    return both.mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def _linked_pairs(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """The pairs whose sorted element arrays overlap enough."""
 
@@ -151,6 +180,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold_pct: in
     small = met.where(F.col("members") <= PAIRED_TILE).join(firsts.select("doc_id", "n_shingles", "bitmap"), "doc_id")
     tiles = small.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles", "bitmap"))).alias("members"))
     pairs = stage(_possible_pairs(tiles.select("members").distinct(), threshold_pct), "join-pairs")
+    pairs = stage(_closer_pairs(pairs, firsts, threshold_pct), "join-close-pairs")
     large = stage(met.where(F.col("members") > PAIRED_TILE), "join-large-tiles")
     # Whole sets are only read for documents that may still be linked.
     ids = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct()
