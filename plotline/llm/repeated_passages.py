@@ -1,16 +1,17 @@
-"""Passages that repeat across documents, found from sparsely sampled places.
-
-Comparing every run of words would take one entry for each word.  Here only the places
-at *minimisers* are compared first: in every run of ``GAP`` consecutive short word
-windows, the one with the smallest hash.  The choice depends on the words alone, so
-two copies of a passage keep the same places, and a passage of ``min_words`` words
-always holds at least one.
-
-Places whose first words have equal hashes in two documents are candidates.  Every
-stretch of ``min_words`` words around a candidate is then looked up by its hash among
-all others, which gives exactly the words that lie in a repeated passage.  Grouping by
-hash needs no global order, and a passage in a third of all documents costs no more
-than its own rows.
+"""Passages that repeat across documents, from a sparse array of sorted suffixes.
+
+A suffix array of every word would hold one entry for each word.  Here only suffixes at
+*minimisers* are kept: in every run of ``GAP`` consecutive short word windows, the one
+with the smallest hash.  The choice depends on the words alone, so two copies of a
+passage keep the same places, and a passage of ``min_words`` words always holds at
+least one.
+
+The kept suffixes are sorted by the hash of their first words, and each is compared with
+its neighbours.  The order also runs over documents, so suffixes that begin alike may
+fill many partitions; what a partition finds at its edges is joined up afterwards.
+Neighbours from different documents are matches.  Every match is then extended to the
+left and right: each stretch of ``min_words`` words around it is compared, by its hash,
+with all others.  This gives exactly the words that lie in a repeated passage.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from plotline.llm.text_hash import raw_texts, row_slices, window_hashes, words_o
 from plotline.session import stage
 from plotline.sources.tables import read_table
 
-#: Words at a sampled place that are compared first.
+#: Words by which the kept suffixes are sorted.
 PREFIX_WORDS = 12
 
 
@@ -61,6 +62,28 @@ def _sampled_places(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(keep, "doc_id bigint, prefix bigint")
 
 
+def _shared_prefixes(sampled: DataFrame) -> DataFrame:
+    """``prefix``: how suffixes of two or more documents begin, found by sorting and comparing neighbours."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc_id, prefix = (column.to_numpy() for column in batch.columns)
+            changes = np.flatnonzero(prefix[1:] != prefix[:-1])
+            low, high = np.append(0, changes + 1), np.append(changes, len(prefix) - 1)
+            kept = doc_id[low] != doc_id[high]
+            # The first and last run may go on in another batch or partition.
+            kept[[0, -1]] = True
+            columns = [prefix[low[kept]], doc_id[low[kept]], doc_id[high[kept]]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["prefix", "low", "high"])
+
+    order = ["prefix", "doc_id"]
+    runs = sampled.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "prefix")
+    runs = runs.mapInArrow(compare, "prefix bigint, low bigint, high bigint")
+    return runs.groupBy("prefix").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").select("prefix")
+
+
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, word, stretch, fresh``: each run of ``min_words`` words that holds one of the document's ``shared`` places.
 
@@ -109,13 +132,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sampled = stage(_sampled_places(texts, min_words), "passage-sampled")
-    shared = stage(
-        sampled.groupBy("prefix")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low != high")
-        .select("prefix"),
-        "passage-prefixes",
-    )
+    shared = stage(_shared_prefixes(sampled), "passage-prefixes")
     places = stage(
         sampled.join(shared, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("shared")),
         "passage-places",
