@@ -2,10 +2,11 @@
 
 The templates are cut into short word windows.  An inverted index from these
 fingerprints to the templates tells, for each text, which templates may stand in it
-and where.  All windows are kept: a notice of a few words has few of them, and their
-number tells how many must be left when the least share of the template is matched.
-Places with fewer cannot hold the notice; only the others are aligned with the words
-around them.  The alignment allows changed, missing and added words within a band, and
+and where.  Complete licences are winnowed: of every two neighbouring windows only the one
+with the smaller hash is a fingerprint.  Notices of a few words keep all windows.  The
+number of fingerprints tells how many must be left when the least share of the template
+is matched.  Places with fewer cannot hold the notice; only the others are aligned with
+the words around them.  The alignment allows changed, missing and added words within a band, and
 reports how much of the template is matched, and where.  Versions of a licence differ
 in a word or two, so a notice also needs the phrases that name its licence and version.
 
@@ -26,14 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.llm.license_texts import NOTICES, TELLING
+from plotline.llm.repeated_passages import minimisers
 from plotline.llm.text_hash import Words, raw_texts, row_slices, window_hashes, words_of
 from plotline.sources.tables import read_table
 
-#: Words in a fingerprint: of templates under ``SHORT`` words, and of the others.
-WINDOW_WORDS = (2, 3)
-SHORT = 15
+#: Words in a fingerprint, and neighbouring windows of which one is kept, by the least words of a template.
+#: Shorter templates keep all windows: in winnowed ones too few would be sure to outlast the changes allowed.
+KINDS = {0: (2, 1), 15: (3, 1), 1500: (3, 2)}
 BAND = 12
 
+_PLACE_BITS = 21
+
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = True
 
@@ -68,33 +72,42 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tupl
     Word ``i`` of the template may match the words ``i + shift - band`` to
     ``i + shift + band`` of the text.
     """
-    best: list[tuple[int, int, int]] = [(0, 0, 0)] * (2 * band + 3)  # by place in the band: matched, first, -end
-    for i, word in enumerate(template.tolist()):
-        row = [(0, 0, 0)] * (2 * band + 3)
-        for j in range(1, 2 * band + 2):
-            at = i + shift + j - 1 - band
-            # Moving down by one word of the template shifts the band by one word of the text.
-            found = max(row[j - 1], best[j + 1])
-            if 0 <= at < len(text) and text[at] == word:
-                matched, first, _ = best[j]
-                found = max(found, (matched + 1, first if matched else at, -at - 1))
-            row[j] = found
-        best = row
+    width, low = 2 * band + 1, shift - band
+    at = np.arange(low, low + len(template) + width - 1)
+    inside = (at >= 0) & (at < len(text))
+    words = np.zeros(len(at), dtype=np.uint64)
+    words[inside] = text[at[inside]]
+    # An alignment is one number, by which they are ranked: matched, first, and end counted down.
+    one, last = 1 << 2 * _PLACE_BITS, (1 << _PLACE_BITS) - 1
+    begun, ended = at << _PLACE_BITS, one + last - at - 1
+    best = np.full(width + 1, last)  # by place in the band, never falling; the last one stands twice
+    for i, word in enumerate(template):
+        row = best[1:].copy()  # leaving out a word of the template shifts the band by one word of the text
+        here = np.flatnonzero(words[i : i + width] == word)
+        here = here[inside[i + here]]
+        if len(here):
+            before = best[here]
+            longer = np.where(before >= one, before & ~last, begun[i + here]) + ended[i + here]
+            row[here] = np.maximum(row[here], longer)
+            np.maximum.accumulate(row, out=row)
+        best[:-1], best[-1] = row, row[-1]
     # Of equally good alignments the shortest is taken: it begins last and ends first.
-    matched, first, end = max(best)
-    return matched, first, -end
+    found = int(best[-1])
+    return found >> 2 * _PLACE_BITS, found >> _PLACE_BITS & last, last - (found & last)
 
 
 class Fingerprints:
-    """Windows of ``size`` words, and the templates and places where they stand."""
+    """Windows of ``size`` words, one kept of every ``gap``, and the templates and places where they stand."""
 
-    def __init__(self, size: int, templates: Mapping[int, np.ndarray]) -> None:
+    def __init__(self, size: int, gap: int, templates: Mapping[int, np.ndarray]) -> None:
         self.size = size
         windows = {number: window_hashes(words, size) for number, words in templates.items()}
-        hashes = np.concatenate([np.zeros(0, np.uint64), *windows.values()])
+        places = {number: minimisers(found, gap) for number, found in windows.items()}
+        self.kept = {number: len(found) for number, found in places.items()}
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(windows[n][found] for n, found in places.items())])
         order = np.argsort(hashes, kind="stable")
-        self.template = np.repeat(np.array(list(windows), np.int64), [len(w) for w in windows.values()])[order]
-        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(w)) for w in windows.values())])[order]
+        self.template = np.repeat(np.array(list(places), np.int64), list(self.kept.values()))[order]
+        self.place = np.concatenate([np.zeros(0, np.int64), *places.values()])[order]
         self.known, self.first = np.unique(hashes[order], return_index=True)
         self.stop = np.append(self.first[1:], len(hashes))
         # Most windows of a text are in no template; their upper bits tell so at once.
@@ -125,21 +138,22 @@ class TemplateIndex:
         self.telling = [[_hashes(phrase) for phrase in telling.get(name, ())] for name in self.names]
         # Long texts drift further: each added or missing word shifts all that follow.
         self.band = [BAND + len(words) // 50 for words in self.words]
-        is_short = [len(words) < SHORT for words in self.words]
+        starts = sorted(KINDS)
+        kind = np.searchsorted(starts, [len(words) for words in self.words], side="right") - 1
         self.prints = [
-            Fingerprints(size, {i: words for i, words in enumerate(self.words) if is_short[i] == short})
-            for size, short in zip(WINDOW_WORDS, (True, False), strict=True)
+            Fingerprints(*KINDS[start], {i: words for i, words in enumerate(self.words) if kind[i] == number})
+            for number, start in enumerate(starts)
         ]
         # A missing word breaks as many windows as it has words, an added one breaks one fewer.
         self.needed = np.ones(len(self.words), dtype=np.int64)
-        for i, words in enumerate(self.words):
-            size = WINDOW_WORDS[0 if is_short[i] else 1]
-            broken = size * (len(words) - self.least[i]) + (size - 1) * self.band[i]
-            self.needed[i] = max(1, len(words) - size + 1 - broken)
+        for prints in self.prints:
+            for i, kept in prints.kept.items():
+                broken = prints.size * (len(self.words[i]) - self.least[i]) + (prints.size - 1) * self.band[i]
+                self.needed[i] = max(1, kept - broken)
 
     def find(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, list[Span]]]:
         """The notices of each text that has any; text ``i`` has the words ``first[i]:first[i + 1]``."""
-        spans: dict[int, list[Span]] = {}
+        likely: dict[int, list[tuple[int, int, int]]] = {}
         for prints in self.prints:
             at, template, place = prints.hits(hashes)
             owner = np.searchsorted(first, at, side="right") - 1
@@ -147,38 +161,57 @@ class TemplateIndex:
             at, template, place, owner = at[inside], template[inside], place[inside], owner[inside]
             shift = at - first[owner] - place
             order = np.lexsort((shift, template, owner))
-            owner, template, shift = owner[order], template[order], shift[order]
+            owner, template, shift, place = owner[order], template[order], shift[order], place[order]
             starts = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(template, prepend=-1))
             stops = np.append(starts[1:], len(owner))
             for a in np.flatnonzero(stops - starts >= self.needed[template[starts]]).tolist():
                 i, number = int(owner[starts[a]]), int(template[starts[a]])
-                own = hashes[first[i] : first[i + 1]]
-                spans.setdefault(i, []).extend(self._aligned(number, own, shift[starts[a] : stops[a]]))
-        for i, found in sorted(spans.items()):
+                shared = self._likely(number, shift[starts[a] : stops[a]], place[starts[a] : stops[a]])
+                likely.setdefault(i, []).extend(shared)
+        for i, places in sorted(likely.items()):
             # Of notices that overlap, the one with most matched words stays.
             kept: list[Span] = []
+            found = self._aligned(hashes[first[i] : first[i + 1]], sorted(places, reverse=True))
             for span in sorted(found, key=lambda s: (-s.matched, -s.coverage, s.first_word, s.template)):
                 if all(span.end_word <= k.first_word or span.first_word >= k.end_word for k in kept):
                     kept.append(span)
             yield i, sorted(kept, key=lambda s: s.first_word)
 
-    def _aligned(self, number: int, text: np.ndarray, shifts: np.ndarray) -> Iterator[Span]:
-        """Places of one template in ``text``, from the sorted ``shifts`` of the windows they share."""
-        template, band = self.words[number], self.band[number]
-        near = np.searchsorted(shifts, shifts + band + band // 2, side="right") - np.arange(len(shifts))
-        done = None
-        for shift in np.unique(shifts[near >= self.needed[number]]).tolist():
-            if done is not None and shift <= done:
-                continue
-            done = shift + band
+    def _likely(self, number: int, shifts: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``fingerprints, number, shift`` where a text, of sorted ``shifts``, shares enough with a template."""
+        band, done = self.band[number], None
+        lows = np.flatnonzero(np.diff(shifts, prepend=shifts[0] - 1))
+        highs = np.searchsorted(shifts, shifts[lows] + band + band // 2, side="right")
+        for i in np.flatnonzero(highs - lows >= self.needed[number]).tolist():
+            shift = int(shifts[lows[i]])
+            if done is None or shift > done:
+                # A common phrase stands in a text many times, but is one fingerprint of the template.
+                shared = np.count_nonzero(np.bincount(places[lows[i] : highs[i]]))
+                if shared >= self.needed[number]:
+                    done = shift + band
+                    yield shared, number, shift
+
+    def _aligned(self, text: np.ndarray, likely: Sequence[tuple[int, int, int]]) -> list[Span]:
+        """Notices at the ``likely`` places of a text; a smaller one within the words of another is part of it."""
+        spans: list[Span] = []
+        for _, number, shift in likely:
+            template, band = self.words[number], self.band[number]
             low = max(0, shift - band)
             part = text[low : max(low, shift + len(template) + 2 * band)]
+            most = min(len(template), len(part))
+            if most < self.least[number] or any(
+                s.first_word <= low and low + len(part) <= s.end_word and most < s.matched + (s.template == self.names[number])
+                for s in spans
+            ):
+                continue
             matched, first, end = align(template, part, shift - low + band // 2, band)
             if matched >= self.least[number] and all(
                 (window_hashes(part[first:end], len(phrase)) == window_hashes(phrase, len(phrase))).any()
                 for phrase in self.telling[number]
             ):
-                yield Span(self.names[number], low + first, low + end, matched, matched / len(template))
+                spans.append(Span(self.names[number], low + first, low + end, matched, matched / len(template)))
+        within = lambda s, k: k.first_word <= s.first_word and s.end_word <= k.end_word and s.matched < k.matched
+        return [s for s in spans if not any(within(s, k) for k in spans)]
 
 
 def scan_licenses(

@@ -4,7 +4,9 @@ import random
 import textwrap
 from collections import defaultdict
 
-from plotline.llm.license_scan import scan_licenses
+import numpy as np
+
+from plotline.llm.license_scan import align, scan_licenses
 from plotline.llm.license_texts import NOTICES
 from plotline.llm.repeated_passages import repeated_passages
 
@@ -102,3 +104,31 @@ def test_documents_count_once_however_often_they_repeat_a_stretch(spark):
     rows = [(1, "word " * 400), (2, "word " * 400), (3, "word " * 40)]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {tuple(r) for r in found} == {(1, 0, 400, 1, 2), (2, 0, 400, 1, 2)}
+
+
+def test_alignment_equals_a_plain_search():
+    rng = random.Random(3)
+    for _ in range(300):
+        template, text = ([rng.randrange(1, 6) for _ in range(rng.randrange(1, 12))] for _ in range(2))
+        shift, band = rng.randrange(-4, 8), rng.randrange(1, 9)
+        best = {(0, 0, 0)}
+        for i, word in enumerate(template):
+            near = [at for at in range(len(text)) if abs(at - i - shift) <= band and text[at] == word]
+            best |= {
+                (matched + 1, first if matched else at, -at - 1)
+                for at in near
+                for matched, first, end in best
+                if not matched or at >= -end
+            }
+        matched, first, end = align(*(np.array(w, np.uint64) for w in (template, text)), shift, band)
+        assert matched == max(best)[0]
+        assert not matched or (matched, first, -end) in best
+
+
+def test_complete_licence_is_found_with_a_tenth_of_its_words_changed(spark):
+    words = NOTICES["GPL-3.0-text"].split()
+    rng = random.Random(4)
+    for i in rng.sample(range(100, len(words)), len(words) // 10):
+        words[i] = "changed"
+    found = scan_licenses(spark.createDataFrame([(1, " ".join(words), 1, 1)], SCHEMA)).collect()
+    assert [r["template"] for r in found] == ["GPL-3.0-text"] and 0.88 < found[0]["coverage"] < 0.92
