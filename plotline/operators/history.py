@@ -1,45 +1,36 @@
 """Every state that each film has had, from the export and the change feed.
 
-Changes take effect in version order, and a change applies only when its version
-exceeds the hit's.  So of several changes with one version at most one applies: the
-first by ``change_id`` that can.  A full write always can.  An update can only while
-the hit is live with a JSON object as its record.  That depends on earlier changes, but
-only on the last one that settles it, so it is found by a running value.  A second running
-value gives every field of the record as it stood after each change.
+Changes take effect in version order; ``versions`` tells which one does where several share
+a version.  A running value gives every field of the record as it stood after each change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotline.functions import json_types as J
 from plotline.operators.changes import FILM_COLUMNS, OP_DELETE, OP_UPDATE, film_table
 from plotline.operators.movies import record_from_body
-from plotline.operators.ordered import PART, last_values, next_order, spread
+from plotline.operators.ordered import PART, last_values, next_order
+from plotline.operators.versions import OP_EXPORT, effective_changes, first_changes
 
-SOURCE_EXPORT = "export"
 _FIELDS = [source for source, _ in FILM_COLUMNS]
 
 
 def _changes_by_version(hits: DataFrame, edits: DataFrame) -> DataFrame:
-    """Per hit and version: its first full write ``full`` and its first usable update ``part``."""
+    """Per hit and version, from the export and newer changes: its first full write and its first usable update."""
     exported = hits.select(
-        "hit_id", "version", F.lit(-1).cast("bigint").alias("change_id"), F.lit(SOURCE_EXPORT).alias("op"),
+        "hit_id", "version", F.lit(-1).cast("bigint").alias("change_id"), F.lit(OP_EXPORT).alias("op"),
         record_from_body(F.col("body")).alias("record"),
     )
     newest = hits.groupBy("hit_id").agg(F.max("version").alias("exported"))
     fresh = edits.join(newest, "hit_id", "left").where("exported is null or version > exported")
     changed = fresh.select("hit_id", "version", "change_id", "op", J.parse(F.col("body")).alias("record"))
-    usable = changed.where((F.col("op") != OP_UPDATE) | J.is_object(F.col("record")))
-    change = F.struct("change_id", "op", "record")
-
-    def first(which: Column) -> Column:
-        return F.min_by(change, F.when(which, F.col("change_id")))
-
-    is_update = F.col("op") == OP_UPDATE
-    both = exported.union(usable).groupBy("hit_id", "version")
-    return both.agg(first(~is_update).alias("full"), first(is_update).alias("part"))
+    every = exported.union(changed)
+    return first_changes(
+        every.select("hit_id", "version", "change_id", "op", J.is_object(F.col("record")).alias("is_object"), F.col("record").alias("value"))
+    )
 
 
 def version_history(hits: DataFrame, edits: DataFrame) -> DataFrame:
@@ -49,15 +40,8 @@ def version_history(hits: DataFrame, edits: DataFrame) -> DataFrame:
     are now.  ``source`` is ``export``, ``index`` or ``update``.  A delete ends a state and
     begins none.  Repeated rows count once; stale and unusable changes leave no trace.
     """
-    versions = spread(_changes_by_version(hits, edits), "hit_id", "version")
-    part_first = F.col("part").isNotNull() & (F.col("full").isNull() | (F.col("part.change_id") < F.col("full.change_id")))
-    becomes_object = (F.col("full.op") != OP_DELETE) & J.is_object(F.col("full.record"))
-    # Null where the hit stays as open to updates as it was.
-    settles = F.when(F.col("full").isNotNull() & (~part_first | becomes_object), becomes_object)
-    versions = last_values(versions.withColumn("open", settles), "hit_id", "version", ["open"], own=False)
-    applied = F.when(part_first & F.coalesce("open", F.lit(False)), F.col("part")).otherwise(F.col("full"))
-    events = versions.select("hit_id", PART, "version", applied.alias("change")).where("change is not null")
-    events = events.select("hit_id", PART, "version", "change.op", J.as_object(F.col("change.record")).alias("keys"))
+    events = effective_changes(_changes_by_version(hits, edits))
+    events = events.select("hit_id", PART, "version", "change.op", J.as_object(F.col("change.value")).alias("keys"))
     whole = F.col("op") != OP_UPDATE
     # A field is a struct, so that a key that is missing or null still replaces an older value.
     fields = {

@@ -73,7 +73,9 @@ def stream_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_term_counts(spark, root)
 
 
-def infer_topics_for_new_movies(spark: SparkSession, folder: str) -> DataFrame:
+def infer_topics_for_new_movies(
+    spark: SparkSession, folder: str, store: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Streaming topic mixtures for films first written through the change feed.
 
     The catalogue model saved over the same tables is loaded once; its smoothed
@@ -81,6 +83,10 @@ def infer_topics_for_new_movies(spark: SparkSession, folder: str) -> DataFrame:
     it touched that are absent from the export: live films whose synopsis holds
     a vocabulary term get a mixture, others a tombstone, so the mixture table is
     upserted by ``hit_id`` and deleted films drop out.
+
+    ``store`` is the folder of the stream's checkpoint and tables.  A later call with the
+    same one, and the same ``model_path``, reads only changes that came since.  By default
+    each call has a new store and takes the newest model saved over the tables.
     """
     from plotline.functions import json_types as J
     from plotline.functions.text import tokenize
@@ -88,13 +94,13 @@ def infer_topics_for_new_movies(spark: SparkSession, folder: str) -> DataFrame:
     from plotline.plans.topic_jobs import saved_catalogue_model
     from plotline.sources import model_store
 
-    saved = model_store.load_topics(spark, saved_catalogue_model(spark, folder))
+    saved = model_store.load_topics(spark, model_path or saved_catalogue_model(spark, folder))
     k = saved.model.getK()
     vocab = saved.vocabulary.select("term", "term_id").persist()
     vocab_size = vocab.count()
     phi, unseen = topics.term_topic_phi(spark, saved.model_path, vocab_size, topics.DEFAULT_TERM_PRIOR)
     phi = phi.persist()
-    root = fresh_path(spark, "new_film_topics")
+    root = store or fresh_path(spark, "new_film_topics")
     mixtures_path = f"{root}/mixtures"
 
     def infer(delta: DataFrame, base: DataFrame, batch_id: int) -> None:

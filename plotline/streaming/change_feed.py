@@ -7,8 +7,8 @@ under a root folder that ``foreachBatch`` appends to (the upserted film table
 and the word counts that follow it).
 
 Every log is written so that a replayed micro-batch (after a stop between the
-write and the checkpoint commit) changes nothing: the film state is kept as
-newest-entry reductions, which are idempotent under repeats; film and count
+write and the checkpoint commit) changes nothing: films are resolved from the log of
+changes, in which repeats count once; film and count
 deltas carry their batch id and are read back deduplicated.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plotline.functions import json_types as J
 from plotline.functions.text import tokenize
 from plotline.operators import changes
+from plotline.operators.versions import one_change_per_version
 
 EDIT_SCHEMA = (
     "change_id bigint, hit_id string, op string, version bigint, "
@@ -148,9 +149,9 @@ class FilmStore:
     """Folders of the upserted film table under one root.
 
     ``base``: the export's current hits (the starting state), written once.
-    ``entries``: newest-entry reductions appended per batch.
+    ``changes``: the feed's changes, appended per batch.
     ``films``: per-batch film deltas (live flag, version, record) of touched hits.
-    ``skipped``: changes set aside as stale against the export or unparseable.
+    ``skipped``: changes set aside as stale against the export, unparseable, or updates of absent films.
     ``term_deltas``: per-batch word-count changes of the current synopses.
     """
 
@@ -218,6 +219,24 @@ def prepare_store(spark: SparkSession, store: FilmStore, base: DataFrame, count_
         _write_once(spark, _term_deltas(stored.limit(0), stored).select("*", first), store.path("term_deltas"))
 
 
+def _skipped(batch: DataFrame, base: DataFrame, latest: DataFrame) -> DataFrame:
+    """The changes of a batch that cannot apply, with the ``reason``."""
+    exported = base.select("hit_id", F.col("version").alias("base_version"))
+    written = latest.where("key is null").select("hit_id", F.col("version").alias("full_version"), F.col("op").alias("full_op"))
+    is_update = F.col("op") == changes.OP_UPDATE
+    rewritten = F.col("full_version").isNotNull() & (F.col("base_version").isNull() | (F.col("full_version") > F.col("base_version")))
+    absent = F.when(rewritten, (F.col("full_op") == changes.OP_DELETE) & (F.col("version") > F.col("full_version"))).otherwise(
+        F.col("base_version").isNull()
+    )
+    reason = (
+        F.when(F.col("version") <= F.col("base_version"), F.lit("stale"))
+        .when(is_update & ~F.coalesce(J.is_object(J.parse(F.col("body"))), F.lit(False)), F.lit("unparseable"))
+        .when(is_update & absent, F.lit("absent"))
+    )
+    joined = batch.join(exported, "hit_id", "left").join(written, "hit_id", "left").withColumn("reason", reason)
+    return joined.where("reason is not null").drop("base_version", "full_version", "full_op")
+
+
 FilmHook = Callable[[DataFrame, DataFrame, int], None]
 
 
@@ -235,30 +254,16 @@ def upsert_batch(
         batch = changes.dedupe_changes(batch).persist()
         try:
             base = spark.read.parquet(store.path("base"))
-            entries = changes.latest_entries(changes.change_entries(batch))
-            entries.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-                store.path("entries")
-            )
-            versions = base.select("hit_id", F.col("version").alias("base_version"))
-            body_object = J.is_object(J.parse(F.col("body")))
-            skipped = (
-                batch.join(versions, "hit_id", "left")
-                .withColumn(
-                    "reason",
-                    F.when(F.col("version") <= F.col("base_version"), F.lit("stale"))
-                    .when((F.col("op") == changes.OP_UPDATE) & ~body_object, F.lit("unparseable"))
-                    .when((F.col("op") == changes.OP_INDEX) & J.parse(F.col("body")).isNull(), F.lit("unparseable")),
-                )
-                .where(F.col("reason").isNotNull())
-                .drop("base_version")
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            )
+            log = batch.select("hit_id", "version", "change_id", "op", "body")
+            log.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(store.path("changes"))
+            touched = batch.select("hit_id").distinct()
+            films = base.join(touched, "hit_id", "left_semi")
+            history = spark.read.parquet(store.path("changes")).join(touched, "hit_id", "left_semi")
+            latest = changes.latest_entries(changes.change_entries(one_change_per_version(films, history))).persist()
+            skipped = _skipped(batch, base, latest).withColumn("batch_id", F.lit(batch_id).cast("long"))
             skipped.write.mode("append").parquet(store.path("skipped"))
 
-            touched = batch.select("hit_id").distinct()
-            history = spark.read.parquet(store.path("entries")).join(touched, "hit_id", "left_semi")
-            latest = changes.latest_entries(history.drop("batch_id"))
-            resolved = changes.resolve_films(base.join(touched, "hit_id", "left_semi"), latest)
+            resolved = changes.resolve_films(films, latest)
             delta = touched.join(resolved, "hit_id", "left").select(
                 "hit_id",
                 F.col("version").isNotNull().alias("live"),
@@ -278,6 +283,7 @@ def upsert_batch(
                 after_films(delta, base, batch_id)
             delta.write.mode("append").parquet(store.path("films"))
             delta.unpersist()
+            latest.unpersist()
         finally:
             batch.unpersist()
 

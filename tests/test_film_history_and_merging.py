@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from plotline.operators import changes, export, genres
 from plotline.operators.history import version_history
 from plotline.operators.pairing import best_pairing
+from plotline.operators.versions import one_change_per_version
 from plotline.plans.topic_jobs import match_topics
 from plotline.sources import tables
+from plotline.streaming import change_feed
 from tests.feed_model import replay
 
 
@@ -64,6 +66,32 @@ def test_history_equals_a_replay_also_with_equal_versions(spark):
     assert all(r["next_version"] is None or r["next_version"] > r["version"] for r in found)
 
 
+def test_current_films_equal_a_replay_also_with_equal_versions(spark, tmp_path):
+    hits, edits = made_up_feed()
+    exported = spark.createDataFrame(hits, "hit_id string, version bigint, body string")
+    exported = exported.withColumn("exported_at", F.lit(None).cast("timestamp"))
+    base = export.decode_movie_hits(exported).select("hit_id", "version", "record")
+    feed = spark.createDataFrame([{"op_time": None, "logged_at": None, **e} for e in edits], change_feed.EDIT_SCHEMA)
+    latest = changes.latest_entries(changes.change_entries(one_change_per_version(base, feed)))
+    parsed = lambda df: {
+        r["hit_id"]: (r["version"], r["record"] and json.loads(r["record"]))
+        for r in df.select("hit_id", "version", F.to_json("record").alias("record")).collect()
+    }
+    expected = replay(hits, edits)
+    assert parsed(changes.resolve_films(base, latest)) == expected
+
+    # In two batches, so that changes with one version arrive apart.
+    for part in range(2):
+        feed.where(F.col("change_id") % 2 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    stream = change_feed.read_feed(spark, str(tmp_path / "feed"), 1)
+    change_feed.run_to_end(change_feed.start_apply_changes(spark, stream, base, str(tmp_path / "store")))
+    assert parsed(change_feed.read_films(spark, str(tmp_path / "store"))) == expected
+    skipped = {r["change_id"]: r["reason"] for r in change_feed.read_skipped(spark, str(tmp_path / "store")).collect()}
+    known = {h["hit_id"] for h in hits} | {e["hit_id"] for e in edits if e["op"] != "update"}
+    lost = {e["change_id"] for e in edits if e["hit_id"] not in known}
+    assert lost <= set(skipped) and "absent" in skipped.values()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_last_states_are_the_current_films(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
