@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotline.functions.text import first_word
+from plotline.session import stage
 
 # Fields of a cast record: JSON key, field kind, output column.
 CAST_RECORD_FIELDS = [
@@ -24,6 +25,33 @@ def credits(decoded: DataFrame) -> DataFrame:
     )
 
 
+def merged_credits(films: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The casts of ``films`` with the crawled records brought in: one row per film, name and role.
+
+    ``films`` is decoded (``hit_id, movie``); ``crawled`` has ``hit_id, name, role,
+    facebook_likes, captured_at, record_id``.  ``facebook_likes`` comes from the newest crawled
+    record, else it is the greatest that the film itself gives.  ``in_record`` tells whether
+    the film has the credit itself, ``n_crawled`` counts its crawled records.  Crawled records
+    of other films are left out; a null role equals only a null role.
+    """
+    # Written, because it is read twice and films are costly to decode.
+    casts = stage(films.select("hit_id", F.col("movie.movieStats.casting").alias("casting")), "film-casts")
+    own = casts.select("hit_id", F.explode("casting").alias("c")).where("c.name is not null")
+    own = own.select(
+        "hit_id", "c.name", "c.role", F.col("c.facebookLikes").alias("facebook_likes"), F.lit(None).alias("crawl")
+    )
+    added = crawled.join(casts.select("hit_id"), "hit_id", "left_semi").select(
+        "hit_id", "name", "role", "facebook_likes", F.struct("captured_at", "record_id").alias("crawl")
+    )
+    newest = F.max_by("facebook_likes", "crawl")
+    stated = F.max(F.when(F.col("crawl").isNull(), F.col("facebook_likes")))
+    return own.union(added).groupBy("hit_id", "name", "role").agg(
+        F.coalesce(newest, stated).alias("facebook_likes"),
+        F.bool_or(F.col("crawl").isNull()).alias("in_record"),
+        F.count("crawl").alias("n_crawled"),
+    )
+
+
 def cast_appearances(credit_rows: DataFrame) -> DataFrame:
     """Per name: distinct films, credits and sorted distinct non-null roles.
 

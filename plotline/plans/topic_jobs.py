@@ -156,7 +156,11 @@ def save_and_reload_topic_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def dominant_topic_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     """The heaviest topic of each film's mixture (ties to the smallest id)."""
-    mix = mixtures(spark, saved_catalogue_model(spark, folder))
+    return dominant_topics(mixtures(spark, saved_catalogue_model(spark, folder)))
+
+
+def dominant_topics(mix: DataFrame) -> DataFrame:
+    """The heaviest topic of each document's mixture (ties to the smallest id)."""
     order = F.struct(F.col("weight"), (-F.col("topic_id").cast("int")).alias("neg_topic"))
     best = mix.groupBy("hit_id").agg(F.max_by(F.struct("topic_id", "weight"), order).alias("b"))
     return best.select("hit_id", "b.topic_id", "b.weight")

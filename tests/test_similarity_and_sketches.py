@@ -47,6 +47,14 @@ def test_cosine_join_is_exact(unit):
         assert math.isclose(value, want[key], abs_tol=1e-9)
 
 
+def test_neighbours_above_a_floor_are_exact(unit):
+    entries, docs, sims = unit
+    got = {(r.hit_id, r.other_hit_id): r.cosine for r in similarity.neighbours_above(entries, 0.5).collect()}
+    near = np.argwhere(sims >= 0.5 - 1e-12)
+    want = {(docs[i], docs[j]): sims[i, j] for i, j in near if i != j}
+    assert set(got) == set(want) and all(math.isclose(v, want[k], abs_tol=1e-9) for k, v in got.items())
+
+
 def test_top_k_cosine_is_exact(unit):
     entries, docs, sims = unit
     got = {}
