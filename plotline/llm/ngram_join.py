@@ -14,6 +14,8 @@ estimated.  The steps get more exact as they get more costly:
 
 A tile of many documents, such as a group of near copies, is not compared in pairs but
 split by ``similar_sets``, which finds the same groups with work that grows with the tile.
+It moves whole sets, which for long documents takes more than many bitmaps; so long
+documents are compared in pairs also in tiles of medium size.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from plotline.sources.tables import read_table
 
 BITMAP_BYTES = 64
 PAIRED_TILE = 12
+PAIRED_LONG_TILE = 64
+LONG_SET = 1024
 _COUNTERS = 1 << 17
 
 
@@ -94,6 +98,18 @@ def _tiles(docs: DataFrame, shingle_words: int, threshold_pct: int, held: np.nda
     return docs.mapInArrow(tile, schema)
 
 
+def _dealt_tiles(met: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tiles to compare in pairs, as lists of ``members``, and the rows of all others, as in ``met``."""
+    limit = max(PAIRED_TILE, PAIRED_LONG_TILE)
+    listed = met.where(F.col("members") <= limit).join(documents.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    listed = listed.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles", "bitmap"))).alias("members"))
+    paired = (F.size("members") <= PAIRED_TILE) | (F.array_min("members.n_shingles") >= LONG_SET)
+    listed = stage(listed.withColumn("paired", paired), "join-listed-tiles")
+    others = listed.where("not paired").select("key", F.explode("members.doc_id").alias("doc_id"), F.size("members").alias("members"))
+    small = listed.where("paired").select("members").distinct()
+    return small, met.where(F.col("members") > limit).union(others.select("key", "doc_id", F.col("members").cast("bigint")))
+
+
 def _possible_pairs(tiles: DataFrame, threshold_pct: int) -> DataFrame:
     """Pairs ``a, b`` of each tile's ``members`` whose sizes and bitmaps allow a link."""
 
@@ -177,11 +193,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold_pct: in
     copies = copied_sets(sketches)
     firsts = first_copies(sketches, copies)
     met = entries_met(firsts.select("doc_id", F.explode("tiles").alias("key")))
-    small = met.where(F.col("members") <= PAIRED_TILE).join(firsts.select("doc_id", "n_shingles", "bitmap"), "doc_id")
-    tiles = small.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles", "bitmap"))).alias("members"))
-    pairs = stage(_possible_pairs(tiles.select("members").distinct(), threshold_pct), "join-pairs")
+    small, large = _dealt_tiles(met, firsts)
+    pairs = stage(_possible_pairs(small, threshold_pct), "join-pairs")
     pairs = stage(_closer_pairs(pairs, firsts, threshold_pct), "join-close-pairs")
-    large = stage(met.where(F.col("members") > PAIRED_TILE), "join-large-tiles")
+    large = stage(large, "join-large-tiles")
     # Whole sets are only read for documents that may still be linked.
     ids = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct()
     ids = stage(ids.withColumnRenamed("a", "doc_id"), "join-ids")

@@ -17,6 +17,17 @@ def test_groups_equal_all_pairs_comparison(spark, monkeypatch):
     assert {tuple(r) for r in similar_documents(docs, 3, 90).collect()} == expected
 
 
+def test_long_documents_in_tiles_of_medium_size(spark, monkeypatch):
+    """Made-up texts of one long family: neighbours in the first row are linked; those of the second only share a passage."""
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[4 * i : 4 * i + 200])) for i in range(20)]
+    rows += [(100 + i, " ".join([*words[:150], *(f"v{i}-{j}" for j in range(50))])) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "h", 1, "k") for i, t in rows], SCHEMA)
+    expected = {row[:3] for row in brute_force(rows, 3, 90)}
+    monkeypatch.setattr(ngram_join, "LONG_SET", 190)
+    assert {tuple(r) for r in similar_documents(docs, 3, 90).collect()} == expected
+
+
 def test_texts_at_the_threshold_and_odd_rows(spark):
     """Made-up texts: ten of eleven shingles shared is above 90 per cent, nine of ten is exactly at it."""
     words = [f"w{i}" for i in range(13)]
