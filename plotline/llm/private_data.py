@@ -324,10 +324,9 @@ def private_data_report(docs: DataFrame) -> DataFrame:
     """
     found = docs.select("doc_id", find_private_data(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: ~s["disguised"])
-    counts = {
-        f"n_{kind}": F.size(F.filter("found", lambda s, i=i: ~s["disguised"] & (s["kind_no"] == i))).cast("bigint")
-        for i, kind in enumerate(KINDS)
-    }
+    # A second parameter of the function would be the place in the array.
+    of_kind = lambda i: F.filter(plain, lambda s: s["kind_no"] == i)
+    counts = {f"n_{kind}": F.size(of_kind(i)).cast("bigint") for i, kind in enumerate(KINDS)}
     report = found.withColumns(counts | {"base_sha256": F.sha2(_listed(plain), 256), "spans": _listed(F.col("found"))})
     return report.drop("found")
 

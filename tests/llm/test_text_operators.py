@@ -160,6 +160,15 @@ def test_clean_texts_stay_and_reports_add_up(spark):
     assert report[2]["spans"] == "" and report[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_reports_count_each_kind_wherever_it_stands(spark):
+    """Made-up addresses and numbers."""
+    email, ip, card, phone = "a@b.co", "10.0.0.1", "4242 4242 4242 4242", "+1 (017) 555-7713"
+    texts = [phone, f"{ip}, {ip}, {email}", f"{card}; {phone}; {email}; {email}", f"c at d dot com, {ip}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = private_data.private_data_report(docs).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert [tuple(r) for r in rows] == [(0, 0, 0, 1), (1, 2, 0, 0), (2, 0, 1, 1), (0, 1, 0, 0), (0, 0, 0, 0)]
+
+
 def test_ranks_of_a_tokenizer_file_give_its_ids():
     from tokenizers import Tokenizer
 
