@@ -93,7 +93,8 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     queries, candidates = (v.dropDuplicates(["vec_id"]) for v in (queries, candidates))
     blocks = lambda rows, size: max(1, -(-rows.count() // size))
     n_queries, n_candidates = blocks(queries, QUERY_BLOCK), blocks(candidates, CANDIDATE_BLOCK)
-    place = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n))
+    # Both sides are dealt by a hash of the block numbers, which depends on their type.
+    place = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("vec_id", "x", F.size("x").alias("n"), place(n_queries, 1).alias("a"), every(n_candidates).alias("b"))
     right = candidates.select(

@@ -248,6 +248,25 @@ def test_top_products_equal_all_products(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_products_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 60)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        x = np.random.default_rng(12).integers(-99, 99, (400, 20))
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, x array<bigint>")
+        found = {tuple(r) for r in vector_search.top_products(rows.where("vec_id % 10 = 0"), rows, 5).collect()}
+    finally:
+        spark.conf.set(merging, before)
+    expected = set()
+    for q in range(0, 400, 10):
+        scores = sorted((-int(x[q] @ x[i]), i) for i in range(400) if i != q)
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)}
+    assert found == expected
+
+
 def test_quality_is_learned_from_preferences(spark):
     """Made-up texts: shouting is labelled poor."""
     rng = random.Random(11)
