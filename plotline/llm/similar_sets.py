@@ -18,16 +18,26 @@ by how they *differ from a common centre*:
 The centre holds what more than half of its family holds, so no difference is shared by
 more than half of a family, and every entry has at most half as many members as the
 family it comes from.  The search therefore ends, and no pair is skipped on the way.
+
+Each step lists a member once for every element it is looked up under, so a family is
+only split while it is large.  One of bounded size is compared as a whole in one piece.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotline.llm.components import component_ids
 from plotline.session import stage
 
+#: A family is compared as a whole up to this many members, and this product of members and listed elements.
+WHOLE_FAMILY = 1024
+WHOLE_FAMILY_WORK = 1 << 28
+_COLUMNS = 4096
+
 
 def _apart(a: Column | str, b: Column | str) -> Column:
     """The elements that only one of two arrays of distinct elements holds."""
@@ -109,6 +119,59 @@ def _tested(members: DataFrame, threshold_pct: int) -> DataFrame:
     return stage(tested.drop("hub_size", "hub_apart"), "similar-tested")
 
 
+def _shared_elements(elements: pa.ChunkedArray) -> np.ndarray:
+    """How many elements each two of the lists of distinct elements share."""
+    lists = elements.combine_chunks()
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    _, element, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # What one list holds is shared with nobody; the others are numbered anew.
+    number = np.cumsum(held > 1) - 1
+    some = held[element] > 1
+    owner, element = owner[some], number[element[some]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    shared = np.zeros((len(lists), len(lists)), dtype=np.int64)
+    for first in range(0, int((held > 1).sum()), _COLUMNS):
+        low, high = np.searchsorted(element, [first, first + _COLUMNS])
+        holds = np.zeros((len(lists), _COLUMNS), dtype=np.float32)
+        holds[owner[low:high], element[low:high] - first] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return shared
+
+
+def _spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links that connect the same members as all of the symmetric matrix ``linked``."""
+    left, right = [], []
+    new = np.ones(len(linked), dtype=bool)
+    for root in range(len(linked)):
+        reached = [root] if new[root] else []
+        new[root] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(linked[at] & new).tolist()
+            new[found] = False
+            reached += found
+            left += [at] * len(found)
+            right += found
+    return left, right
+
+
+def _links_within(members: DataFrame, threshold_pct: int) -> DataFrame:
+    """Edges ``a, b`` that connect the same documents as all links within each family, by comparing all its members."""
+
+    def compare(family: pa.Table) -> pa.Table:
+        ids, size = family["doc_id"].to_numpy(), family["size"].to_numpy()
+        shared = _shared_elements(family["apart"])
+        apart = family["apart"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        both = size[:, None] + size[None]
+        differing = apart[:, None] + apart[None] - 2 * shared
+        left, right = _spanning_links(100 * (both - differing) >= threshold_pct * (both + differing))
+        return pa.table({"a": pa.array(ids[left], pa.int64()), "b": pa.array(ids[right], pa.int64())})
+
+    rows = members.select("family", "doc_id", "size", "apart")
+    return rows.groupBy("family").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _recentred(members: DataFrame, weigh: Column) -> DataFrame:
     """Move each family's centre to what more than half of its members hold."""
     counts = members.select("family", "members", F.explode("apart").alias("element"))
@@ -173,8 +236,16 @@ def set_links(met: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
         tested = _tested(members, threshold_pct)
         found = tested.where("linked and doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
         edges = found if edges is None else edges.union(found)
-        open_families = tested.where("members > 2").groupBy("family").agg(F.min("linked").alias("done"))
-        open_families = stage(open_families.where("not done").select("family"), "similar-open")
+        open_families = tested.where("members > 2").groupBy("family").agg(
+            F.min("linked").alias("done"), F.max("members").alias("n"), F.sum(F.size("apart")).alias("listed")
+        )
+        whole = (F.col("n") <= WHOLE_FAMILY) & (F.col("n") * F.col("listed") <= WHOLE_FAMILY_WORK)
+        open_families = stage(open_families.where("not done").select("family", whole.alias("whole")), "similar-open")
+        if open_families.isEmpty():
+            return edges
+        within = tested.join(open_families.where("whole"), "family")
+        edges = edges.union(stage(_links_within(within, threshold_pct), "similar-within"))
+        open_families = open_families.where("not whole")
         if open_families.isEmpty():
             return edges
         again = tested.join(open_families, "family").select("family", "members", "doc_id", "size", "apart")

@@ -86,6 +86,35 @@ def test_a_group_with_few_links_is_not_compared_in_pairs(spark, monkeypatch):
     assert sum(tested) < 400 * 399 / 2 / 10
 
 
+def few_links():
+    """Made-up texts that each lack some words of one missing original."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(120)]
+    return [(i, " ".join(w for w in words if rng.random() > 0.02 * (1 + i % 3))) for i in range(150)]
+
+
+def test_families_of_bounded_size_are_listed_once(spark, monkeypatch):
+    tested = []
+    compare = similar_sets._tested
+
+    def counted(members, threshold_pct):
+        tested.append(members.count())
+        return compare(members, threshold_pct)
+
+    monkeypatch.setattr(similar_sets, "_tested", counted)
+    found = near_duplicates(spark.createDataFrame(few_links(), "doc_id bigint, text string"), 3, 85)
+    assert {tuple(r) for r in found.collect()} == brute_force(few_links(), 3, 85)
+    assert len(tested) == 1
+
+
+def test_larger_families_are_split_until_they_are_small(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "WHOLE_FAMILY", 12)
+    monkeypatch.setattr(similar_sets, "_COLUMNS", 7)
+    rows = few_links()
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85)
+    assert {tuple(r) for r in found.collect()} == brute_force(rows, 3, 85)
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, None)]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
