@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotline.operators import similarity, sketches
+from plotline.operators.cooccurrence import cooccurrence_pmi
 from plotline.plans import inputs
 from plotline.plans.weighting_jobs import term_weights
 
@@ -120,3 +121,13 @@ def test_sketches_within_error(spark, folder):
     want = {t: c for t, c in counts.items() if c >= 0.005 * len(tokens)}
     got = {r.term: r.est_count for r in sketches.heavy_terms(bags, 0.005).collect()}
     assert got == want
+
+
+def test_cooccurring_terms_are_named_in_order(spark):
+    """Made-up bags; term numbers do not follow the alphabet."""
+    bags = [["b", "a", "c", "b"], ["c", "b"], ["a", "b"], ["z", "a"], []]
+    rows = [(f"h{i}", tokens, len(tokens)) for i, tokens in enumerate(bags)]
+    bags_df = spark.createDataFrame(rows, "hit_id string, tokens array<string>, n_tokens int")
+    vocab = spark.createDataFrame([(0, "c"), (1, "b"), (2, "a")], "term_id int, term string")
+    found = {(r["term_a"], r["term_b"], r["n_ab"]): r["pmi"] for r in cooccurrence_pmi(bags_df, vocab, 2).collect()}
+    assert found == pytest.approx({("a", "b", 2): math.log(2 * 5 / 9), ("b", "c", 2): math.log(2 * 5 / 6)})
