@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,23 @@ def test_training_vectors_hold_each_documents_terms(spark, planted):
             assert found[hit].size == len(ids)
             assert found[hit].indices.tolist() == sorted(ids[w] for w in words)
             assert set(found[hit].values.tolist()) == {1.0}
+
+
+def test_an_iteration_shares_out_entries_by_the_last_counts(spark, planted):
+    bags, vocab, _, _ = planted
+    train = topics.training_frame(bags, vocab, partitions=3)
+
+    def counts(iterations):
+        model = topics.fit_topics(train, k=3, max_iter=iterations, doc_prior=1.5, term_prior=1.2, seed=7).model
+        return {r.vertex_id: np.array(r.counts) for r in model.counts.collect()}
+
+    last, found = counts(11), counts(12)
+    total = sum(c for vertex, c in last.items() if vertex < 0)
+    expected = {vertex: np.zeros(3) for vertex in last}
+    for r in train.select("features", F.monotonically_increasing_id().alias("doc")).collect():
+        for term in r.features.indices:
+            shares = (last[-1 - term] + 0.2) * (last[r.doc] + 0.5) / (total + 12 * 0.2)
+            expected[r.doc] += shares / shares.sum()
+            expected[-1 - term] += shares / shares.sum()
+    assert set(found) == set(expected)
+    assert all(np.allclose(found[vertex], expected[vertex], rtol=1e-9) for vertex in expected)
