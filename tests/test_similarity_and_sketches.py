@@ -131,3 +131,11 @@ def test_cooccurring_terms_are_named_in_order(spark):
     vocab = spark.createDataFrame([(0, "c"), (1, "b"), (2, "a")], "term_id int, term string")
     found = {(r["term_a"], r["term_b"], r["n_ab"]): r["pmi"] for r in cooccurrence_pmi(bags_df, vocab, 2).collect()}
     assert found == pytest.approx({("a", "b", 2): math.log(2 * 5 / 9), ("b", "c", 2): math.log(2 * 5 / 6)})
+
+
+def test_bands_find_similar_sets_and_pass_over_unrelated_ones():
+    def compared(jaccard):
+        return 1 - (1 - jaccard**similarity.MINHASH_ROWS) ** similarity.MINHASH_BANDS
+
+    assert compared(0.8) > 0.999
+    assert compared(0.2) < 0.002
