@@ -27,8 +27,6 @@ from plotline.llm.text_hash import mixed, raw_texts, row_slices, words_of
 from plotline.session import stage
 from plotline.sources.tables import read_table
 
-#: Labelled texts used for a fit at most; the model has about a hundred weights.
-MAX_LABELLED = 20_000
 _MAX_GAP = 8.0
 
 
@@ -81,44 +79,40 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.reshape(-1)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id, quality`` 0 or 1) marks.
 
-    At most ``max_labelled`` labelled rows are used, chosen by a hash of their id.
-    Rows without id or label are ignored.  With one kind of label only there are
+    Every labelled text counts; rows without id or label are ignored.  With one kind of label only there are
     no preferences: every text then scores 0.5.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    # At most max_labelled pairs of numbers, so sending them to every task is safe.
-    marked = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    marked = docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id")
     features = F.arrow_udf(_feature_lists, T.ArrayType(T.DoubleType()))("text")
-    sample = stage(marked.select("doc_id", "quality", features.alias("features")), "quality-sample")
-    counts = {r["quality"]: r["count"] for r in sample.groupBy("quality").count().collect()}
+    marked = stage(marked.select("doc_id", "quality", features.alias("features")), "labelled-features")
+    counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return QualityModel(np.zeros(101), 0.0, 1.0)
     # Groups of some dozen texts by hash: each poor text meets the good ones of its group.
     groups = max(1, sum(counts.values()) // 40)
-    sample = sample.withColumn("g", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(groups)))
-    good = sample.where("quality = 1").select("g", F.col("features").alias("x"), "doc_id")
-    poor = sample.where("quality = 0").select("g", F.col("features").alias("y"), F.col("doc_id").alias("other"))
+    marked = marked.withColumn("g", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(groups)))
+    good = marked.where("quality = 1").select("g", F.col("features").alias("x"), "doc_id")
+    poor = marked.where("quality = 0").select("g", F.col("features").alias("y"), F.col("doc_id").alias("other"))
     # Half of the pairs are turned round, so that both outcomes occur.
     sign = F.when(F.pmod(F.xxhash64("doc_id", "other"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
     pairs = good.join(poor, "g").select(
         ((sign + 1) / 2).alias("label"),
         array_to_vector(F.zip_with("x", "y", lambda a, b: (a - b) * sign)).alias("features"),
     )
-    pairs = stage(pairs, "quality-pairs")
     if pairs.select("label").distinct().count() < 2:
         return QualityModel(np.zeros(101), 0.0, 1.0)
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs)
     weights = fitted.coefficients.toArray()
     score = sum_of_products(F.col("features"), weights)
-    scores = sample.select(score.alias("s"))
+    scores = marked.select(score.alias("s"))
     share = counts[0] / sum(counts.values())
     # The middle of a narrow band around the quantile lies in the gap between both kinds, if there is one.
     near = [max(0.0, share - 0.002), min(1.0, share + 0.002)]
-    low, high = scores.agg(F.percentile("s", F.lit(near))).first()[0]
+    low, high = scores.agg(F.percentile_approx("s", near, 100_000)).first()[0]
     spread = scores.agg(F.stddev("s")).first()[0] or 1.0
     return QualityModel(weights, (low + high) / 2, max(spread / _MAX_GAP, 1e-9) * 2)
 
