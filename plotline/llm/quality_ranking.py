@@ -79,16 +79,23 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.reshape(-1)))
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, quality, features`` of every text of ``docs`` with a label."""
+    known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int"))
+    # Features are far smaller than texts, so the join moves them instead.  Labels grow with the documents,
+    # so they are merged and never sent whole to every task.
+    features = F.arrow_udf(_feature_lists, T.ArrayType(T.DoubleType()))(F.col("text").cast("string"))
+    described = docs.where("doc_id is not null").select("doc_id", features.alias("features"))
+    return described.join(known.hint("merge"), "doc_id").select("doc_id", "quality", "features")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id, quality`` 0 or 1) marks.
 
     Every labelled text counts; rows without id or label are ignored.  With one kind of label only there are
     no preferences: every text then scores 0.5.
     """
-    known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int"))
-    marked = docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id")
-    features = F.arrow_udf(_feature_lists, T.ArrayType(T.DoubleType()))("text")
-    marked = stage(marked.select("doc_id", "quality", features.alias("features")), "labelled-features")
+    marked = stage(labelled_features(docs, labels), "labelled-features")
     counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return QualityModel(np.zeros(101), 0.0, 1.0)

@@ -281,3 +281,14 @@ def test_quality_is_learned_from_preferences(spark):
     assert len(kept ^ {i for i in range(200, 400) if i % 4}) <= 4
     scores = [r[0] for r in docs.select(quality_ranking.quality_score(docs["text"], model)).collect()]
     assert len(scores) == 402 and all(0 <= s <= 1 for s in scores)
+
+
+def test_labels_meet_features_and_not_texts(spark):
+    docs = spark.createDataFrame([(1, "one"), (2, None), (2, "two"), (None, "none")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, 1)], "doc_id bigint, quality int")
+    marked = quality_ranking.labelled_features(docs, labels)
+    assert sorted((r["doc_id"], r["quality"], len(r["features"])) for r in marked.collect()) == [
+        (1, 1, 101), (2, 0, 101), (2, 0, 101)
+    ]
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("ArrowEvalPython")
