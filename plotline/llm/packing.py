@@ -16,7 +16,6 @@ among the pieces of its length to find its place.
 from __future__ import annotations
 
 import itertools
-import math
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -24,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,26 +127,49 @@ def _put(bins: dict[int, list[list]], free: list[int], space: int, group: list)
     bins[space].append(group)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0 (column ``n``), without gathering a length in one task."""
-    # Both the rows of a part and the parts of a length then grow with the root of the input only.
-    parts = max(1, math.isqrt(pieces.count()) // 10)
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    sizes = dealt.groupBy("length", "_part").count()
+def _numbered(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Number the pieces of each length from 0 (column ``n``); the pieces are written once and never shuffled.
+
+    Each task numbers its own pieces.  Only the counts of each task are then added up.
+    """
+
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            order = np.argsort(length, kind="stable")
+            ordered = length[order]
+            own = np.empty(len(length), np.int64)
+            own[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
+            seen += np.bincount(length, minlength=capacity + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(length), part, np.int32)), pa.array(own)],
+                [*batch.schema.names, "_part", "_own"],
+            )
+
+    numbered = stage(pieces.mapInArrow(count_up, f"{_fields(pieces)}, _part int, _own bigint"), "numbered-pieces")
+    sizes = numbered.groupBy("_part", "length").count()
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    own = Window.partitionBy("length", "_part").orderBy("doc_id", "piece", F.xxhash64(*pieces.columns))
-    numbered = dealt.withColumn("_own", F.row_number().over(own) - 1).join(offsets, ["length", "_part"])
-    return numbered.withColumn("n", F.col("_offset") + F.col("_own")).drop("_part", "_own", "_offset")
+    offsets = sizes.select("_part", F.struct("length", F.coalesce(F.sum("count").over(before), F.lit(0))).alias("entry"))
+    # One row for each task, with at most ``capacity`` lengths.
+    offsets = offsets.groupBy("_part").agg(F.map_from_entries(F.collect_list("entry")).alias("_before"))
+    placed = numbered.join(F.broadcast(offsets), "_part")
+    return placed.select(*pieces.columns, (F.col("_before")[F.col("length")] + F.col("_own")).alias("n"))
+
+
+def _fields(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows ``doc_id, piece, length, ...``.
 
     Lengths are from 1 to ``capacity``.  Sequences are filled from offset 0 without
-    gaps.  ``pieces`` must give the same rows each time it is read.
+    gaps.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    numbered = _numbered(pieces, capacity)
+    counts = {r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}
     slots: dict[int, list[tuple[int, int, int, int]]] = {}
     taken: dict[int, int] = {}
     first_sequence = 0
@@ -175,9 +198,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
                 [*kept.schema.names, "sequence_id", "offset"],
             )
 
-    numbered = _numbered(pieces)
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in numbered.drop("n").dtypes)
-    return numbered.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
+    return numbered.mapInArrow(place, f"{_fields(pieces)}, sequence_id bigint, offset bigint")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -235,7 +256,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, k
     """
     pieces = token_pieces(docs, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    return pack_pieces(stage(pieces.select(columns), "token-pieces"), capacity)
+    return pack_pieces(pieces.select(columns), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -202,6 +202,14 @@ def test_every_piece_has_its_place(spark):
     assert packing.pack_pieces(pieces.limit(0), 64).count() == 0
 
 
+def test_packing_moves_no_token_ids(spark):
+    columns = "doc_id bigint, piece int, length bigint, piece_ids binary"
+    packed = packing.pack_pieces(spark.createDataFrame([(i, 0, 1 + i % 9, b"x") for i in range(99)], columns), 16)
+    assert packed.count() == 99
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "piece_ids" not in plan[plan.index("Window") :]
+
+
 def test_byte_tokens_round_trip():
     import tiktoken
 
