@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plotline.llm.text_hash import mixed, raw_texts, row_slices, words_of
+from plotline.llm.text_hash import SLICE_BYTES, mixed, raw_texts, row_slices, words_of
 from plotline.session import stage
 from plotline.sources.tables import read_table
 
@@ -42,7 +42,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """One row of features for each text; a text without characters has zeros only."""
     data, offsets = raw_texts(texts)
     rows = []
-    for low, high in row_slices(offsets):
+    # Short slices: the work below takes some dozen times the memory of its texts.
+    for low, high in row_slices(offsets, SLICE_BYTES // 8):
         words = words_of(data, offsets[low : high + 1], fold_case=True)
         n = high - low
         size = np.maximum(np.diff(words.text_start), 1)
