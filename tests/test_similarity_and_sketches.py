@@ -139,3 +139,21 @@ def test_bands_find_similar_sets_and_pass_over_unrelated_ones():
 
     assert compared(0.8) > 0.999
     assert compared(0.2) < 0.002
+
+
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    rows = [(f"h{i:02}", term, 0.6 if term == "a" else 0.8) for i in range(30) for term in ("a", "b")]
+    rows += [("near", "b", 1.0), ("far", "c", 1.0), (None, "b", 1.0)]
+    entries = spark.createDataFrame(rows, "hit_id string, term string, u double")
+    compared = []
+    exact = similarity.exact_cosines
+
+    def counted(pairs, vectors):
+        compared.append(pairs.count())
+        return exact(pairs, vectors)
+
+    monkeypatch.setattr(similarity, "exact_cosines", counted)
+    found = {(r["hit_a"], r["hit_b"]): round(r["cosine"], 9) for r in similarity.cosine_join(entries, 0.8).collect()}
+    copies = [f"h{i:02}" for i in range(30)]
+    assert found == {(a, b): 1.0 for a in copies for b in copies if a < b} | {(a, "near"): 0.8 for a in copies}
+    assert compared == [1]
