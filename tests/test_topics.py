@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotline.operators import topics
+from plotline.operators.topic_fit import document_blocks
 from plotline.plans.topic_jobs import mixtures
 from plotline.sources import model_store
 
@@ -137,3 +138,12 @@ def test_an_iteration_shares_out_entries_by_the_last_counts(spark, planted):
             expected[-1 - term] += shares / shares.sum()
     assert set(found) == set(expected)
     assert all(np.allclose(found[vertex], expected[vertex], rtol=1e-9) for vertex in expected)
+
+
+def test_every_partition_has_documents_to_fit(spark, planted):
+    bags, vocab, _, _ = planted
+    train = topics.training_frame(bags, vocab, partitions=8).withColumn("lda_id", F.monotonically_increasing_id())
+    parts = document_blocks(train, 4).glom().collect()
+    assert len(parts) == 4 and all(parts)
+    ids = [i for part in parts for _, block in part for i in block.doc_ids.tolist()]
+    assert sorted(ids) == sorted(r.lda_id for r in train.select("lda_id").collect())
