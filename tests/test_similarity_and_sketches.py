@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +158,13 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch):
     copies = [f"h{i:02}" for i in range(30)]
     assert found == {(a, b): 1.0 for a in copies for b in copies if a < b} | {(a, "near"): 0.8 for a in copies}
     assert compared == [1]
+
+
+def test_only_the_best_few_of_a_block_leave_it():
+    n, k = 300, 10
+    weights = [np.array([1.0]) for _ in range(n)]
+    ids = [f"{i:03}" for i in range(n)]
+    own = pd.DataFrame({"hit_id": ids, "terms": [np.array([7])] * n, "weights": weights})
+    found = list(similarity._best_in_block(own, own.add_prefix("other_"), k))
+    assert len(found) == n * k
+    assert [other for hit, other, _ in found if hit == "005"] == [i for i in ids[:11] if i != "005"]
